@@ -124,11 +124,25 @@ def quarantine_orders(orders: DataFrame, customers: DataFrame, products: DataFra
         .when(code_points(F.col("status")) > TEXT_LIMITS["orders"]["status"], F.lit("too_long"))
     )
     first = checked.select(*cols, reason.alias("reason"))
-    repeats = checked.where(F.col("__copies") > 1).select(
-        *cols,
-        F.explode(F.array_repeat(F.lit("duplicate_row"), (F.col("__copies") - 1).cast("int"))).alias("reason"),
+    repeats = expand_copies(checked.where(F.col("__copies") > 1), cols, F.col("__copies") - 1)
+    return first.unionByName(repeats.withColumn("reason", F.lit("duplicate_row")))
+
+
+def expand_copies(df: DataFrame, cols: list[str], copies, chunk: int = 10000) -> DataFrame:
+    """Each row of ``df`` repeated ``copies`` times, spread over tasks.
+
+    A row standing for many identical input rows is first cut into chunks of at most
+    ``chunk`` copies, the chunks are rebalanced across tasks, and only then expanded, so one
+    heavily repeated row does not produce all of its copies in one task.
+    """
+    n = copies.cast("long")
+    chunks = df.select(*cols, n.alias("__n")).select(
+        *cols, "__n", F.explode(F.sequence(F.lit(0), F.floor((F.col("__n") - 1) / chunk))).alias("__c")
     )
-    return first.unionByName(repeats)
+    sized = chunks.select(
+        *cols, F.least(F.lit(chunk), F.col("__n") - F.col("__c") * chunk).cast("int").alias("__k")
+    ).hint("rebalance")
+    return sized.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("__k"))).alias("__one")).drop("__one")
 
 
 def dedupe_customers(customers: DataFrame) -> DataFrame:

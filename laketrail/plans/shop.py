@@ -244,6 +244,20 @@ def price_orders_from_catalog(orders: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def order_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Quantity times the catalogue unit price of each order with a known product, as an
+    exact two-place amount (an integer times a two-place decimal needs no rounding)."""
+    p = products.select(F.col("id").alias("__pid"), F.col("price").alias("unit_price"))
+    joined = orders.join(p, orders["product_id"] == p["__pid"], "inner")
+    return joined.select(
+        "id",
+        "product_id",
+        "quantity",
+        "unit_price",
+        (F.col("quantity") * F.col("unit_price")).try_cast("decimal(10,2)").alias("order_total"),
+    )
+
+
 def sort_by_measure(df: DataFrame, measure: str, tie_columns: list[str]) -> DataFrame:
     """Every row once, ranked by ``measure`` descending (nulls last), ties by the other columns.
 
@@ -332,6 +346,11 @@ def customer_order_summary_query(spark: SparkSession, tables_dir: str) -> DataFr
     return customer_order_summary(orders)
 
 
+def order_total_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, _, products = _shop(spark, tables_dir)
+    return order_totals(orders, products)
+
+
 def price_orders_from_catalog_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, _, products = _shop(spark, tables_dir)
     return price_orders_from_catalog(orders, products)
@@ -465,3 +484,9 @@ SELECT o.id, o.product_id, o.quantity, p.price AS unit_price,
        p.id IS NOT NULL AS found
 FROM shop_orders o LEFT JOIN products p ON o.product_id = p.id
 """
+
+ORDER_TOTAL_SQL = """
+SELECT o.id, o.product_id, o.quantity, p.price AS unit_price,
+       CAST(o.quantity * p.price AS DECIMAL(10,2)) AS order_total
+FROM shop_orders o JOIN products p ON o.product_id = p.id
+"""

@@ -17,3 +17,13 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     if partitioned:
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
+
+
+def ensure_table(spark: SparkSession, name: str, schema: str, path: str, fmt: str = "parquet") -> None:
+    """Create a typed external table if it is absent; an existing table keeps its rows."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {fmt} LOCATION '{path}'")
+
+
+def insert_into(df, name: str, overwrite: bool = False) -> None:
+    """Add rows to a registered table by column position."""
+    df.write.insertInto(name, overwrite=overwrite)

@@ -93,3 +93,18 @@ def write_lake_table(
 def write_json(df: DataFrame, path: str, mode: str = "append") -> None:
     """JSON Lines part files; null fields are written as null."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+
+
+def read_listing_responses(spark: SparkSession, path: str, schema: str, multi_line: bool = True) -> DataFrame:
+    """Saved listing responses (JSON documents) with a declared schema.
+
+    A malformed document aborts the read (FAILFAST), as a broken response must stop an
+    ingestion run rather than be loaded as nulls. ``multi_line`` reads pretty-printed
+    documents, one per file.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("mode", "FAILFAST")
+        .option("multiLine", str(multi_line).lower())
+        .json(path)
+    )

@@ -41,6 +41,10 @@ def test_promote_shop_tables_round_trips_every_value(spark, data_root, scratch_d
         (jobs.catalog_register_query, jobs.CATALOG_REGISTER_SQL),
         (jobs.jdbc_extract_query, jobs.JDBC_EXTRACT_SQL),
         (jobs.event_json_sink_query, jobs.EVENT_JSON_SINK_SQL),
+        (jobs.write_processed_query, jobs.WRITE_PROCESSED_SQL),
+        (jobs.write_partitioned_query, jobs.WRITE_PARTITIONED_SQL),
+        (jobs.write_curated_query, jobs.WRITE_CURATED_SQL),
+        (jobs.ensure_tables_query, jobs.ENSURE_TABLES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

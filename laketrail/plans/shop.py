@@ -31,7 +31,8 @@ def _money(c):
     return c.cast("double")
 
 
-def _by_customer_name(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def by_customer_name(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer name: exact sum and count of non-null totals and the order count."""
     facts = order_facts_by(orders, "customer_id")
     joined = facts.join(
         customers.select(F.col("id").alias("customer_id"), "name"), "customer_id"
@@ -43,7 +44,8 @@ def _by_customer_name(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _by_category(orders: DataFrame, products: DataFrame, *extra_keys: str) -> DataFrame:
+def by_category(orders: DataFrame, products: DataFrame, *extra_keys: str) -> DataFrame:
+    """Per category (and extra order keys): exact revenue, units and order count."""
     facts = order_facts_by(orders, "product_id", *extra_keys)
     joined = facts.join(
         products.select(F.col("id").alias("product_id"), "category"), "product_id"
@@ -55,28 +57,28 @@ def _by_category(orders: DataFrame, products: DataFrame, *extra_keys: str) -> Da
     )
 
 
-def sales_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue per customer name, largest first."""
+def sales_by_customer(orders: DataFrame, customers: DataFrame, per_name: DataFrame | None = None) -> DataFrame:
+    """Revenue per customer name, largest first (``per_name``: a reusable name aggregate)."""
     return (
-        _by_customer_name(orders, customers)
+        (per_name if per_name is not None else by_customer_name(orders, customers))
         .select("name", _money(F.col("sum_total")).alias("total_sales"))
         .orderBy(F.desc_nulls_last("total_sales"), F.asc("name"))
     )
 
 
-def orders_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def orders_by_customer(orders: DataFrame, customers: DataFrame, per_name: DataFrame | None = None) -> DataFrame:
     """Number of orders per customer name, most first."""
     return (
-        _by_customer_name(orders, customers)
+        (per_name if per_name is not None else by_customer_name(orders, customers))
         .select("name", F.col("n_ids").cast("long").alias("total_orders"))
         .orderBy(F.desc("total_orders"), F.asc("name"))
     )
 
 
-def avg_order_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def avg_order_by_customer(orders: DataFrame, customers: DataFrame, per_name: DataFrame | None = None) -> DataFrame:
     """Mean order value per customer name: exact sum of non-null totals over their count."""
     return (
-        _by_customer_name(orders, customers)
+        (per_name if per_name is not None else by_customer_name(orders, customers))
         .select(
             "name",
             F.when(
@@ -87,19 +89,19 @@ def avg_order_by_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue per product category, largest first."""
+def sales_by_category(orders: DataFrame, products: DataFrame, per_category: DataFrame | None = None) -> DataFrame:
+    """Revenue per product category, largest first (``per_category``: a reusable aggregate)."""
     return (
-        _by_category(orders, products)
+        (per_category if per_category is not None else by_category(orders, products))
         .select("category", _money(F.col("sum_total")).alias("total_sales"))
         .orderBy(F.desc_nulls_last("total_sales"), F.asc("category"))
     )
 
 
-def quantity_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
+def quantity_by_category(orders: DataFrame, products: DataFrame, per_category: DataFrame | None = None) -> DataFrame:
     """Units sold per product category, most first."""
     return (
-        _by_category(orders, products)
+        (per_category if per_category is not None else by_category(orders, products))
         .select("category", F.col("sum_quantity").cast("long").alias("total_quantity"))
         .orderBy(F.desc_nulls_last("total_quantity"), F.asc("category"))
     )
@@ -107,7 +109,7 @@ def quantity_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_by_category_and_status(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, orders and units per (category, status) pair present."""
-    return _by_category(orders, products, "status").select(
+    return by_category(orders, products, "status").select(
         "category",
         "status",
         F.col("n_orders").cast("long").alias("orders"),
@@ -122,7 +124,7 @@ def category_revenue_share(orders: DataFrame, products: DataFrame) -> DataFrame:
     The grand total is a scalar subquery over the per-category rows, so no row is joined to
     every other and nothing returns to the driver.
     """
-    per_category = _by_category(orders, products).select("category", "sum_total")
+    per_category = by_category(orders, products).select("category", "sum_total")
     grand = per_category.agg(F.sum("sum_total")).scalar()
     return per_category.select(
         "category",

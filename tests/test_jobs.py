@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from laketrail import schemas
 from laketrail.plans import jobs
 from laketrail.plans.coins import COIN_LATEST_SNAPSHOT_SQL
+from laketrail.plans.quality import QUARANTINE_SHOP_ORDERS_SQL
 from laketrail.operators.snapshots import latest_per_coin
 from laketrail.sources.jdbc import read_jdbc, write_jdbc
 from laketrail.sources.lake import Lake
@@ -45,6 +46,7 @@ def test_promote_shop_tables_round_trips_every_value(spark, data_root, scratch_d
         (jobs.write_partitioned_query, jobs.WRITE_PARTITIONED_SQL),
         (jobs.write_curated_query, jobs.WRITE_CURATED_SQL),
         (jobs.ensure_tables_query, jobs.ENSURE_TABLES_SQL),
+        (jobs.quarantine_shop_orders_query, QUARANTINE_SHOP_ORDERS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -181,6 +181,20 @@ def return_anomalies(coins: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
+def listing_lag(coins: DataFrame) -> DataFrame:
+    """Per coin (name, symbol): when it was listed, when it was first quoted, and the days
+    between; coins whose listing date is missing or invalid in every snapshot have null
+    listing and lag."""
+    rows = coins.where(F.col("name").isNotNull() & F.col("symbol").isNotNull())
+    per_coin = rows.groupBy("name", "symbol").agg(
+        F.min(iso_instant(F.col("data_added"))).alias("listed_at"),
+        F.min(iso_instant(F.col("last_updated"))).alias("first_quoted_at"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+    lag = (F.unix_seconds(F.col("first_quoted_at")) - F.unix_seconds(F.col("listed_at"))) / 86400.0
+    return per_coin.withColumn("lag_days", lag)
+
+
 def required_columns_check(coins: DataFrame, required=("symbol", "price", "data_added")) -> DataFrame:
     """Null count per required column, in one pass over the table."""
     counts = coins.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
@@ -260,6 +274,10 @@ def coin_return_anomalies_query(spark, tables_dir):
     return return_anomalies(_coins(spark, tables_dir))
 
 
+def coin_listing_lag_query(spark, tables_dir):
+    return listing_lag(_coins(spark, tables_dir))
+
+
 def required_columns_check_query(spark, tables_dir):
     return required_columns_check(_coins(spark, tables_dir))
 
@@ -396,3 +414,19 @@ FROM coin_listings GROUP BY symbol
 """
 
 TABLE_PREVIEW_SQL = "SELECT * FROM coin_listings ORDER BY id LIMIT 20"
+
+_INSTANT_SQL = """
+CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}(T\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,9}})?)?(Z|[+-]\\d{{2}}(:?\\d{{2}})?)?)?')
+      AND substr({c}, 1, 4) <> '0000'
+ THEN TRY_CAST(CASE WHEN strpos({c}, 'T') = 0 THEN {c} || 'T00:00:00Z'
+                    WHEN NOT regexp_matches({c}, 'T.*(Z|[+-]\\d{{2}}(:?\\d{{2}})?)$') THEN {c} || 'Z'
+                    ELSE {c} END AS TIMESTAMPTZ) END
+"""
+
+COIN_LISTING_LAG_SQL = (
+    "SELECT name, symbol, MIN(" + _INSTANT_SQL.format(c="data_added") + ") AS listed_at, "
+    "MIN(" + _INSTANT_SQL.format(c="last_updated") + ") AS first_quoted_at, COUNT(*) AS snapshots, "
+    "(epoch(MIN(" + _INSTANT_SQL.format(c="last_updated") + ")) - epoch(MIN(" + _INSTANT_SQL.format(c="data_added")
+    + "))) / 86400.0 AS lag_days "
+    "FROM coin_listings WHERE name IS NOT NULL AND symbol IS NOT NULL GROUP BY name, symbol"
+)

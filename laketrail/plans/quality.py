@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketrail.functions.text import code_points, cyclic_category, name_key
+from laketrail.functions.text import CATEGORY_ROTATION, code_points, cyclic_category, folded_key, name_key
 from laketrail.operators.quality import (
     any_too_long,
     key_violations,
@@ -58,6 +58,21 @@ def category_rotation_check(products: DataFrame) -> DataFrame:
     )
 
 
+def category_spelling_variants(products: DataFrame) -> DataFrame:
+    """Per stored category text: the rotation category it stands for once case, spacing and
+    accents are folded away (null when it matches none), whether it is stored exactly that
+    way, and how many products carry it."""
+    canon = F.create_map(*[x for c in CATEGORY_ROTATION for x in (folded_key(F.lit(c)), F.lit(c))])
+    per = products.groupBy(F.col("category").alias("stored_category")).agg(F.count(F.lit(1)).alias("products"))
+    canonical = canon[folded_key(F.col("stored_category"))]
+    return per.select(
+        "stored_category",
+        canonical.alias("canonical_category"),
+        F.coalesce(canonical == F.col("stored_category"), F.lit(False)).alias("exact"),
+        "products",
+    )
+
+
 def shop_quality_report(customers: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Violations per table and rule, zero counts included (11 rows)."""
 
@@ -229,6 +244,11 @@ def cyclic_category_query(spark, tables_dir):
     return category_rotation_check(products)
 
 
+def category_spelling_variants_query(spark, tables_dir):
+    _, products, _ = _shop(spark, tables_dir)
+    return category_spelling_variants(products)
+
+
 def shop_quality_report_query(spark, tables_dir):
     customers, products, orders = _shop(spark, tables_dir)
     return shop_quality_report(customers, products, orders)
@@ -344,3 +364,14 @@ WITH k AS (SELECT id, name,
 SELECT name_key, COUNT(DISTINCT id) AS id_count, COUNT(DISTINCT name) AS spellings
 FROM k GROUP BY name_key HAVING COUNT(DISTINCT id) >= 2
 """
+
+CATEGORY_SPELLING_VARIANTS_SQL = """
+WITH canon(category, k) AS (
+  SELECT c, lower(regexp_replace(regexp_replace(strip_accents(c), '\\s+', ' ', 'g'), '^ | $', '', 'g'))
+  FROM (VALUES ('Eletrônicos'), ('Informática'), ('Celulares'), ('Acessórios')) v(c)),
+per AS (SELECT category AS stored_category, COUNT(*) AS products FROM products GROUP BY category)
+SELECT per.stored_category, canon.category AS canonical_category,
+       COALESCE(canon.category = per.stored_category, false) AS exact, per.products
+FROM per LEFT JOIN canon
+  ON canon.k = lower(regexp_replace(regexp_replace(strip_accents(per.stored_category), '\\s+', ' ', 'g'), '^ | $', '', 'g'))
+"""

@@ -21,6 +21,7 @@ CASES = [
     (coins.required_columns_check_query, coins.REQUIRED_COLUMNS_CHECK_SQL),
     (coins.temp_view_sql_query, coins.TEMP_VIEW_SQL_SQL),
     (coins.table_preview_query, coins.TABLE_PREVIEW_SQL),
+    (coins.coin_listing_lag_query, coins.COIN_LISTING_LAG_SQL),
 ]
 
 

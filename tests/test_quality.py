@@ -14,6 +14,7 @@ CASES = [
     (q.quarantine_shop_orders_query, q.QUARANTINE_SHOP_ORDERS_SQL),
     (q.dedupe_customers_query, q.DEDUPE_CUSTOMERS_SQL),
     (q.customer_namesakes_query, q.CUSTOMER_NAMESAKES_SQL),
+    (q.category_spelling_variants_query, q.CATEGORY_SPELLING_VARIANTS_SQL),
 ]
 
 

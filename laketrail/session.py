@@ -53,6 +53,13 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "512m",
+    # Parquet sizes are compressed; counting them three times over keeps the broadcast
+    # check conservative for columns that expand when decoded.
+    "spark.sql.sources.fileCompressionFactor": "3.0",
+    # Streaming state (dedupe keys within the watermark) lives in RocksDB on local disk
+    # instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

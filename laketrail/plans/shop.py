@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketrail.operators.joins import order_facts_by, orders_with_customers, orders_with_products
-from laketrail.operators.positions import with_positions
+from laketrail.operators.positions import with_group_rank, with_positions
 from laketrail.session import use_utc
 from laketrail.sources.tables import read_table
 
@@ -150,18 +150,19 @@ def _product_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
 def product_sales_ranking(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: orders, units, revenue and rank by revenue inside its category.
 
-    The window runs over one row per product (the orders are already folded), ordered by the
-    exact decimal revenue so equal revenues share a rank.
+    Orders are folded per product first; the rank inside a category is computed over range
+    partitions of (category, revenue), so a large category is spread over many tasks. The
+    exact decimal revenue decides ties.
     """
     per_product = _product_revenue(orders, products)
-    w = Window.partitionBy("category").orderBy(F.desc_nulls_last("sum_total"))
-    return per_product.select(
+    ranked = with_group_rank(per_product, "category", "sum_total", name="category_rank")
+    return ranked.select(
         "product_id",
         "category",
         "orders",
         "units",
         F.col("revenue_double").alias("revenue"),
-        F.rank().over(w).cast("int").alias("category_rank"),
+        F.col("category_rank").cast("int").alias("category_rank"),
     )
 
 

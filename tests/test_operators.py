@@ -56,3 +56,33 @@ def test_positions_are_consecutive_in_global_order(spark):
     ordered = sorted(out, key=lambda r: r.pos)
     keys = [(-(r.b) if r.b is not None else float("inf"), r.a) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_group_rank_matches_a_per_group_count(spark):
+    from laketrail.operators.positions import with_group_rank
+
+    rng = random.Random(11)
+    # One group holds most rows; values repeat; some groups and values are null.
+    rows = []
+    for i in range(20000):
+        grp = "big" if rng.random() < 0.7 else rng.choice(["a", "b", None])
+        val = rng.choice([None, *range(50)]) if rng.random() < 0.95 else None
+        rows.append((i, grp, float(val) if val is not None else None))
+    df = spark.createDataFrame(rows, "id long, grp string, val double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    try:
+        got = {r.id: r.rank for r in with_group_rank(df, "grp", "val").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    import bisect
+
+    by_group = {}
+    for _, g, v in rows:
+        if v is not None:
+            by_group.setdefault(g, []).append(v)
+    for values in by_group.values():
+        values.sort()
+    for i, grp, val in rows:
+        values = by_group.get(grp, [])
+        larger = len(values) if val is None else len(values) - bisect.bisect_right(values, val)
+        assert got[i] == larger + 1

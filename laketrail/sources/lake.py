@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RAW, PROCESSED, CURATED = "raw", "processed", "curated"
@@ -108,3 +109,18 @@ def read_listing_responses(spark: SparkSession, path: str, schema: str, multi_li
         .option("multiLine", str(multi_line).lower())
         .json(path)
     )
+
+
+# Errors that mean "there is no table here yet"; anything else is a real failure.
+_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when ``path`` holds a readable table; false only when it is missing or empty."""
+    try:
+        spark.read.format(fmt).load(path).schema
+        return True
+    except AnalysisException as err:
+        if err.getCondition() in _ABSENT:
+            return False
+        raise

@@ -17,6 +17,7 @@ from laketrail.functions.events import epoch_seconds, line_amount, object_name
 from laketrail.operators.positions import with_positions
 from laketrail.plans.events import PURCHASE, event_sessions, landing_order
 from laketrail.session import shared_dir
+from laketrail.sources.lake import table_exists
 from laketrail.streaming.runner import read_event_stream, run_available
 
 HOUR = 3600
@@ -41,11 +42,10 @@ def land_event_stream(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        try:
+        offset = 0
+        if table_exists(s, log_path):
             log = s.read.parquet(log_path).where(F.col("batch_id") < batch_id)
             offset = log.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-        except Exception:
-            offset = 0
         rows = batch.select("user", "event", "landed_at")
         numbered = with_positions(rows, landing_order(), name="__i", start=int(offset))
         records = numbered.select(

@@ -125,3 +125,24 @@ def test_listing_ingestion_appends_each_response_once(spark, data_root, scratch_
         "AND el.quote['USD'].price IS NOT NULL AND el.date_added IS NOT NULL"
     ).fetchone()[0]
     assert first == want
+
+
+def test_table_exists_only_hides_missing_tables(spark, scratch_dir):
+    from laketrail.sources.lake import table_exists
+
+    assert not table_exists(spark, f"{scratch_dir}/nothing-here")
+    spark.range(3).write.parquet(f"{scratch_dir}/numbers")
+    assert table_exists(spark, f"{scratch_dir}/numbers")
+
+
+def test_malformed_listing_response_aborts_the_read(spark, scratch_dir):
+    from laketrail.sources.lake import read_listing_responses
+
+    folder = f"{scratch_dir}/responses"
+    os.makedirs(folder)
+    # A made-up, deliberately truncated response document.
+    with open(f"{folder}/part-0.json", "w") as fh:
+        fh.write('{"response_id": 1, "data": [{"name": "Alpha", "quote": {"USD": {"price": 1.0}}}]}\n')
+        fh.write('{"response_id": 2, "data": [{"name": "Be\n')
+    with pytest.raises(Exception):
+        read_listing_responses(spark, folder, schemas.LISTING_RESPONSES, multi_line=False).collect()

@@ -54,5 +54,5 @@ def line_amount(price: Column, quantity: Column) -> Column:
 
     The double price is read as the decimal it is written as, so the product is exact.
     """
-    exact = price.cast("decimal(20,8)") * quantity
-    return F.round(exact, 2).cast("decimal(10,2)")
+    exact = price.try_cast("decimal(20,8)") * quantity
+    return F.round(exact, 2).try_cast("decimal(10,2)")

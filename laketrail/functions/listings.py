@@ -19,5 +19,5 @@ def has_quote(quote_map: Column, currency: str) -> Column:
 
 
 def element_count(data: Column) -> Column:
-    """Number of coins in a response, 0 when data is null."""
-    return F.coalesce(F.size(data), F.lit(0)).cast("int")
+    """Number of coins in a response, 0 when data is null (whatever the size-of-null setting)."""
+    return F.when(data.isNull(), F.lit(0)).otherwise(F.size(data)).cast("int")

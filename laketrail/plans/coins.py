@@ -25,7 +25,7 @@ def _coins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_supply_sum(c):
     """Sum of whole-number supplies without rounding, returned as double."""
-    return F.sum(c.cast("decimal(38,0)")).cast("double")
+    return F.sum(c.try_cast("decimal(38,0)")).cast("double")
 
 
 def supply_by_coin(coins: DataFrame) -> DataFrame:

@@ -195,6 +195,30 @@ def listing_lag(coins: DataFrame) -> DataFrame:
     return per_coin.withColumn("lag_days", lag)
 
 
+def supply_changes(coins: DataFrame) -> DataFrame:
+    """Each snapshot's circulating supply next to the same coin's previous snapshot.
+
+    Snapshots of a coin are ordered by quote instant, then id; rows without name, symbol or
+    a valid quote time are left out. The window holds one coin's snapshots (one per
+    ingestion run), so its size follows the number of runs, not the table.
+    """
+    rows = coins.withColumn("__t", iso_instant(F.col("last_updated"))).where(
+        F.col("name").isNotNull() & F.col("symbol").isNotNull() & F.col("__t").isNotNull()
+    )
+    w = Window.partitionBy("name", "symbol").orderBy("__t", "id")
+    prev = F.lag("circulating_supply").over(w)
+    return rows.select(
+        "id",
+        "name",
+        "symbol",
+        "last_updated",
+        "circulating_supply",
+        prev.alias("previous_supply"),
+        (F.col("circulating_supply") - prev).alias("change"),
+        F.when(prev != 0, (F.col("circulating_supply") - prev) / prev).alias("change_ratio"),
+    )
+
+
 def required_columns_check(coins: DataFrame, required=("symbol", "price", "data_added")) -> DataFrame:
     """Null count per required column, in one pass over the table."""
     counts = coins.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required])
@@ -278,6 +302,10 @@ def coin_listing_lag_query(spark, tables_dir):
     return listing_lag(_coins(spark, tables_dir))
 
 
+def coin_supply_changes_query(spark, tables_dir):
+    return supply_changes(_coins(spark, tables_dir))
+
+
 def required_columns_check_query(spark, tables_dir):
     return required_columns_check(_coins(spark, tables_dir))
 
@@ -430,3 +458,14 @@ COIN_LISTING_LAG_SQL = (
     + "))) / 86400.0 AS lag_days "
     "FROM coin_listings WHERE name IS NOT NULL AND symbol IS NOT NULL GROUP BY name, symbol"
 )
+
+COIN_SUPPLY_CHANGES_SQL = (
+    "WITH r AS (SELECT *, " + _INSTANT_SQL.format(c="last_updated") + " AS t FROM coin_listings "
+    "WHERE name IS NOT NULL AND symbol IS NOT NULL), "
+    "l AS (SELECT *, LAG(circulating_supply) OVER (PARTITION BY name, symbol ORDER BY t, id) AS previous_supply "
+    "FROM r WHERE t IS NOT NULL) "
+    "SELECT id, name, symbol, last_updated, circulating_supply, previous_supply, "
+    "circulating_supply - previous_supply AS change, "
+    "CASE WHEN previous_supply <> 0 THEN (circulating_supply - previous_supply) / previous_supply END AS change_ratio "
+    "FROM l"
+)

@@ -22,6 +22,7 @@ CASES = [
     (coins.temp_view_sql_query, coins.TEMP_VIEW_SQL_SQL),
     (coins.table_preview_query, coins.TABLE_PREVIEW_SQL),
     (coins.coin_listing_lag_query, coins.COIN_LISTING_LAG_SQL),
+    (coins.coin_supply_changes_query, coins.COIN_SUPPLY_CHANGES_SQL),
 ]
 
 

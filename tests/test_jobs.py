@@ -146,3 +146,44 @@ def test_malformed_listing_response_aborts_the_read(spark, scratch_dir):
         fh.write('{"response_id": 2, "data": [{"name": "Be\n')
     with pytest.raises(Exception):
         read_listing_responses(spark, folder, schemas.LISTING_RESPONSES, multi_line=False).collect()
+
+
+def test_sql_reports_over_registered_tables_equal_the_dataframe_reports(spark, data_root, scratch_dir):
+    from laketrail.plans import shop
+
+    tables = f"{data_root}/odd"
+    raw = jobs._declared(spark, tables)
+    lake = Lake(scratch_dir)
+    jobs.promote_shop_tables(spark, raw, lake).collect()
+    from laketrail.sources.catalog import register_table
+
+    for t in ("customers", "products", "orders"):
+        register_table(spark, f"processed_{t}", lake.processed(t))
+    o, c, p = raw["orders"], raw["customers"], raw["products"]
+    frames = {
+        "sales_by_customer": shop.sales_by_customer(o, c),
+        "sales_by_category": shop.sales_by_category(o, p),
+        "orders_by_customer": shop.orders_by_customer(o, c),
+        "avg_order_by_customer": shop.avg_order_by_customer(o, c),
+        "quantity_by_category": shop.quantity_by_category(o, p),
+    }
+    for report, df in frames.items():
+        got = [tuple(r) for r in jobs.shop_report_sql(spark, report).collect()]
+        assert got == [tuple(r) for r in df.collect()], report
+
+
+def test_marts_replace_warehouse_tables(spark, data_root, scratch_dir):
+    from laketrail.sources.jdbc import read_jdbc
+
+    coins = read_table(spark, f"{data_root}/odd", "coin_listings")
+    url = "jdbc:derby:memory:laketrail_marts;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    lake = Lake(scratch_dir)
+    for _ in range(2):
+        jobs.publish_coin_marts(spark, coins, lake, jdbc_url=url, jdbc_properties=props).collect()
+    for mart in jobs.MARTS:
+        stored = read_jdbc(spark, url, mart, properties={**props, "pushDownPredicate": "false"})
+        curated = spark.read.parquet(lake.curated(mart))
+        assert stored.count() == curated.count() == 10
+        key = lambda r: tuple((x is None, str(x)) for x in r)
+        assert sorted(map(tuple, stored.collect()), key=key) == sorted(map(tuple, curated.collect()), key=key)

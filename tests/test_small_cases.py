@@ -93,7 +93,7 @@ def test_listing_year_is_utc_in_any_session(spark, small):
     assert got == [2013, 2013, 2022, None]
 
 
-def test_only_real_orphans_fail_the_reference_check(small):
+def test_only_real_orphans_fail_the_foreign_key_check(small):
     customers, products, orders, _ = small
     assert rows(quality.foreign_key_check(orders, customers, products)) == [(5, "customer_id", 99)]
 

@@ -1,6 +1,6 @@
 """Run one query or job and store its result.
 
-    spark-submit --py-files laketrail.zip -m laketrail \\
+    spark-submit --py-files laketrail.zip laketrail/__main__.py \\
         plans.shop:sales_by_customer_query s3a://bucket/exports s3a://bucket/out/sales_by_customer
 
 The first argument names a function of (spark, tables_dir) by module path under the package

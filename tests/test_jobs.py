@@ -187,3 +187,13 @@ def test_marts_replace_warehouse_tables(spark, data_root, scratch_dir):
         assert stored.count() == curated.count() == 10
         key = lambda r: tuple((x is None, str(x)) for x in r)
         assert sorted(map(tuple, stored.collect()), key=key) == sorted(map(tuple, curated.collect()), key=key)
+
+
+def test_incremental_run_reads_only_touched_partitions(spark, data_root, scratch_dir):
+    coins = read_table(spark, f"{data_root}/odd", "coin_listings")
+    lake = Lake(scratch_dir)
+    jobs.coin_lake_job(spark, coins.where(F.col("id") <= 1000), lake)
+    stored = spark.read.parquet(lake.processed("tb_coins"))
+    kept = stored.where(F.col("year").isin([2021]) | F.col("year").isNull())
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]

@@ -197,3 +197,42 @@ def test_incremental_run_reads_only_touched_partitions(spark, data_root, scratch
     kept = stored.where(F.col("year").isin([2021]) | F.col("year").isNull())
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_listing_ingestion_recovers_a_run_stopped_after_its_commit_point(spark, data_root, scratch_dir, monkeypatch):
+    tables = f"{data_root}/odd"
+    responses = read_table(spark, tables, "listing_responses")
+    ids = sorted(r.response_id for r in responses.select("response_id").collect())
+    first_half = responses.where(F.col("response_id") <= ids[len(ids) // 2])
+    lake = Lake(scratch_dir)
+    snapshot = f"{scratch_dir}/tb_coins"
+
+    # Stop the first run after its run row is written, before its coins reach the snapshot.
+    real_finish = jobs._finish_committed_runs
+    calls = {"n": 0}
+
+    def stop_on_second_call(*args, **kwargs):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("run stopped")
+        return real_finish(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "_finish_committed_runs", stop_on_second_call)
+    with pytest.raises(RuntimeError):
+        jobs.run_listing_ingestion(spark, first_half, snapshot, lake)
+    monkeypatch.setattr(jobs, "_finish_committed_runs", real_finish)
+
+    jobs.run_listing_ingestion(spark, responses, snapshot, lake)
+    jobs.run_listing_ingestion(spark, responses, snapshot, lake)
+    stored = spark.read.schema(schemas.TB_COINS).parquet(snapshot)
+    n = stored.count()
+    assert [r.id for r in stored.orderBy("id").collect()] == list(range(1, n + 1))
+    con = duck(tables)
+    want = con.execute(
+        "SELECT COUNT(*) FROM (SELECT r.status.error_code AS c, UNNEST(r.data) AS el FROM listing_responses r) "
+        "WHERE c = 0 AND map_contains(el.quote, 'USD') AND el.symbol IS NOT NULL "
+        "AND el.quote['USD'].price IS NOT NULL AND el.date_added IS NOT NULL"
+    ).fetchone()[0]
+    assert n == want
+    held = jobs.committed_side_table(spark, lake, lake.raw("tb_coins_quarantine"))
+    assert held.select("response_id", "position").distinct().count() == held.count()

@@ -19,11 +19,6 @@ def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def sf0001(data_root) -> str:
-    return os.path.join(data_root, "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")

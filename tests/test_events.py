@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from laketrail.plans import events as ev
 from laketrail.sources.tables import read_table

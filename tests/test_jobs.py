@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from laketrail import schemas
 from laketrail.plans import jobs
-from laketrail.plans.coins import COIN_LATEST_SNAPSHOT_SQL
 from laketrail.plans.quality import QUARANTINE_SHOP_ORDERS_SQL
 from laketrail.operators.snapshots import latest_per_coin
 from laketrail.sources.jdbc import read_jdbc, write_jdbc

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from laketrail.plans import shop
 from tests.oracle import assert_same_rows, duck

@@ -1,7 +1,6 @@
 """Hand-built tables with namesakes, null keys, orphans, nulls and ties, and the answers
 expected from the report rules."""
 
-import datetime as dt
 from decimal import Decimal as D
 
 import pytest

@@ -4,7 +4,6 @@ checkpoint. The events are made up for the test."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from laketrail import schemas
 from laketrail.streaming import coins as coin_streams

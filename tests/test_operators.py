@@ -86,3 +86,12 @@ def test_group_rank_matches_a_per_group_count(spark):
         values = by_group.get(grp, [])
         larger = len(values) if val is None else len(values) - bisect.bisect_right(values, val)
         assert got[i] == larger + 1
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from laketrail.session import run_dir, shared_dir
+
+    folder = shared_dir(spark)
+    assert folder and folder == spark.sparkContext.getCheckpointDir()
+    a, b = run_dir(spark, "x"), run_dir(spark, "x")
+    assert a != b and a.startswith(folder.rstrip("/"))

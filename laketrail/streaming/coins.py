@@ -3,27 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laketrail import schemas
-from laketrail.plans.jobs import upsert_latest_snapshots
-from laketrail.plans.listings import FLAT_COLUMNS, checked_listings
+from laketrail.plans.jobs import IngestState, committed_side_table, run_listing_ingestion, upsert_latest_snapshots
+from laketrail.sources.lake import Lake
 from laketrail.streaming.runner import read_parquet_stream, run_available
 
 
 def listing_ingest_stream(
-    spark: SparkSession, source: str, accepted_path: str, quarantine_path: str, checkpoint: str,
+    spark: SparkSession, source: str, snapshot_path: str, lake: Lake, checkpoint: str,
     currency: str = "USD", max_files_per_trigger: int | None = None,
 ) -> None:
-    """Flatten and check each arriving response; accepted coins and quarantined coins (with a
-    reason) are appended to their tables. The checks are per element, so the stream keeps
-    no state, and the file sinks commit each micro-batch once."""
+    """Ingest each micro-batch of arriving responses with the batch ingestion job.
+
+    Accepted coins are appended to the snapshot table with serial ids, rejected coins are
+    quarantined with a reason and every response is reported. A micro-batch replayed after
+    a failure finds its responses already committed and appends nothing again.
+    """
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        run_listing_ingestion(batch.sparkSession, batch, snapshot_path, lake, currency=currency)
+
     stream = read_parquet_stream(spark, source, schemas.LISTING_RESPONSES, max_files_per_trigger)
-    checked = checked_listings(stream, currency)
-    accepted = checked.where(F.col("reason").isNull()).select(*FLAT_COLUMNS)
-    rejected = checked.where(F.col("reason").isNotNull())
-    run_available(accepted.writeStream.format("parquet").option("path", accepted_path), f"{checkpoint}/accepted")
-    run_available(rejected.writeStream.format("parquet").option("path", quarantine_path), f"{checkpoint}/quarantine")
+    run_available(stream.writeStream.foreachBatch(ingest), checkpoint)
+
+
+def ingested_listings(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Accepted coins of all committed ingestion runs, keyed by response and position."""
+    state = IngestState(lake)
+    return committed_side_table(spark, lake, state.accepted)
 
 
 def latest_quote_stream(

@@ -4,6 +4,7 @@ checkpoint. The events are made up for the test."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from laketrail import schemas
 from laketrail.streaming import coins as coin_streams
@@ -128,3 +129,31 @@ def test_latest_quote_stream_keeps_the_latest_snapshot(spark, scratch_dir):
     got = {r.name: (r.id, r.price) for r in coin_streams.read_latest_quotes(spark, state).collect()}
     # A late, older Alpha snapshot never replaces the later one; equal times keep the larger id.
     assert got == {"Alpha": (1, 2.0), "Beta": (4, 6.0)}
+
+
+def test_listing_stream_appends_each_accepted_coin_once(spark, data_root, scratch_dir):
+    from laketrail.sources.lake import Lake
+    from laketrail.sources.tables import read_table
+    from tests.oracle import duck
+
+    tables = f"{data_root}/odd"
+    responses = read_table(spark, tables, "listing_responses")
+    ids = sorted(r.response_id for r in responses.select("response_id").collect())
+    source, lake = f"{scratch_dir}/responses", Lake(scratch_dir)
+    snapshot, ckpt = lake.raw("tb_coins"), f"{scratch_dir}/ckpt"
+    responses.where(F.col("response_id") <= ids[len(ids) // 2]).coalesce(1).write.parquet(source)
+    coin_streams.listing_ingest_stream(spark, source, snapshot, lake, ckpt)
+    responses.where(F.col("response_id") > ids[len(ids) // 2]).coalesce(1).write.mode("append").parquet(source)
+    coin_streams.listing_ingest_stream(spark, source, snapshot, lake, ckpt)
+    coin_streams.listing_ingest_stream(spark, source, snapshot, lake, ckpt)
+    stored = spark.read.schema(schemas.TB_COINS).parquet(snapshot)
+    n = stored.count()
+    assert [r.id for r in stored.orderBy("id").collect()] == list(range(1, n + 1))
+    want = duck(tables).execute(
+        "SELECT COUNT(*) FROM (SELECT r.status.error_code AS c, UNNEST(r.data) AS el FROM listing_responses r) "
+        "WHERE c = 0 AND map_contains(el.quote, 'USD') AND el.symbol IS NOT NULL "
+        "AND el.quote['USD'].price IS NOT NULL AND el.date_added IS NOT NULL"
+    ).fetchone()[0]
+    assert n == want
+    keyed = coin_streams.ingested_listings(spark, lake)
+    assert keyed.select("response_id", "position").distinct().count() == n

@@ -68,11 +68,38 @@ def sessionize(
 
 def sessions(events: DataFrame, user: str = "user_id", ts: str = "ts", flag: str = "is_purchase",
              gap_seconds: int = 1800, bucket_seconds: int = 3600) -> DataFrame:
-    """One row per session: user, session_start, session_end, events, and any(flag)."""
-    numbered = sessionize(events, user, ts, gap_seconds, bucket_seconds)
-    return numbered.groupBy(user, "session_no").agg(
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.max(F.col(flag)).alias("purchased"),
-    ).drop("session_no")
+    """One row per session: user, session_start, session_end, events, and any(flag).
+
+    Each (user, bucket) is cut into local sessions by the gap rule and folded to one row per
+    local session right after the window, in the same partitioning. The pieces of a user
+    (at most one per session plus one per active bucket) are then stitched in time order:
+    a piece continues the previous one only when it is the first of its bucket and starts
+    within the gap. Events are read and shuffled once.
+    """
+    b = "__bucket"
+    e = events.withColumn(b, F.floor(F.col(ts) / bucket_seconds))
+    in_bucket = Window.partitionBy(user, b).orderBy(ts)
+    prev = F.lag(ts).over(in_bucket)
+    e = e.withColumn("__start", (prev.isNotNull() & (F.col(ts) - prev > gap_seconds)).cast("int"))
+    e = e.withColumn(
+        "__local",
+        F.sum("__start").over(in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+    )
+    pieces = e.groupBy(user, b, "__local").agg(
+        F.min(ts).alias("__first"),
+        F.max(ts).alias("__last"),
+        F.count(F.lit(1)).alias("__n"),
+        F.max(F.col(flag)).alias("__flag"),
+    )
+    by_user = Window.partitionBy(user).orderBy(b, "__local")
+    prev_last = F.lag("__last").over(by_user)
+    starts_new = (F.col("__local") > 0) | prev_last.isNull() | (F.col("__first") - prev_last > gap_seconds)
+    pieces = pieces.withColumn("__new", starts_new.cast("int")).withColumn(
+        "__session", F.sum("__new").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return pieces.groupBy(user, "__session").agg(
+        F.min("__first").alias("session_start"),
+        F.max("__last").alias("session_end"),
+        F.sum("__n").alias("events"),
+        F.max("__flag").alias("purchased"),
+    ).drop("__session")

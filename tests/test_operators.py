@@ -95,3 +95,13 @@ def test_shared_dir_comes_from_the_session(spark):
     assert folder and folder == spark.sparkContext.getCheckpointDir()
     a, b = run_dir(spark, "x"), run_dir(spark, "x")
     assert a != b and a.startswith(folder.rstrip("/"))
+
+
+def test_command_line_runner_stores_a_query_result(spark, data_root, scratch_dir):
+    from laketrail.__main__ import main
+
+    out = f"{scratch_dir}/top_supply"
+    main(["plans.coins:top_coins_by_supply_query", f"{data_root}/sf0.001", out, "--shuffle-partitions", "8"])
+    stored = spark.read.parquet(out)
+    assert stored.columns == ["name", "circulating_supply"]
+    assert stored.count() == 10

@@ -99,9 +99,20 @@ def test_shared_dir_comes_from_the_session(spark):
 
 def test_command_line_runner_stores_a_query_result(spark, data_root, scratch_dir):
     from laketrail.__main__ import main
+    from laketrail.session import SCALE_SETTINGS
 
     out = f"{scratch_dir}/top_supply"
-    main(["plans.coins:top_coins_by_supply_query", f"{data_root}/sf0.001", out, "--shuffle-partitions", "8"])
+    before = {k: spark.conf.get(k, None) for k in SCALE_SETTINGS}
+    try:
+        main(["plans.coins:top_coins_by_supply_query", f"{data_root}/sf0.001", out, "--shuffle-partitions", "8"])
+    finally:
+        # The runner tunes the session it runs in; put this shared test session back.
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
     stored = spark.read.parquet(out)
     assert stored.columns == ["name", "circulating_supply"]
     assert stored.count() == 10

@@ -16,7 +16,7 @@ from laketrail.operators.quality import (
     too_long_values,
 )
 from laketrail.schemas import TEXT_LIMITS
-from laketrail.session import use_utc
+from laketrail.session import shared_dir, use_utc
 from laketrail.sources.tables import read_table
 
 
@@ -115,7 +115,10 @@ def quarantine_orders(orders: DataFrame, customers: DataFrame, products: DataFra
     distinct rows is conflicting_id; then missing parents; then an over-long status.
     """
     cols = orders.columns
-    distinct_rows = orders.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    shared_dir(orders.sparkSession)
+    # Written once to the checkpoint folder: both the conflict check and the labelling read
+    # it, so the orders are scanned and aggregated a single time.
+    distinct_rows = orders.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")).checkpoint()
     conflicting = (
         distinct_rows.where(F.col("id").isNotNull())
         .groupBy("id")

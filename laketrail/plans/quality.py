@@ -83,12 +83,11 @@ def shop_quality_report(customers: DataFrame, products: DataFrame, orders: DataF
             F.count_if(any_too_long(limits)).alias("too_long"),
         )
         repeated = rows_with_repeated_key(df).agg(F.count(F.lit(1)).alias("repeated_id"))
-        parts = [
-            counts.select(F.lit(name).alias("table_name"), F.lit("null_id").alias("rule"), F.col("null_id").alias("violations")),
-            repeated.select(F.lit(name).alias("table_name"), F.lit("repeated_id").alias("rule"), F.col("repeated_id").alias("violations")),
-            counts.select(F.lit(name).alias("table_name"), F.lit("too_long").alias("rule"), F.col("too_long").alias("violations")),
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        # One pass per table for the two row-level rules, unpivoted into rule rows.
+        row_rules = counts.unpivot([], ["null_id", "too_long"], "rule", "violations")
+        return row_rules.unionByName(
+            repeated.select(F.lit("repeated_id").alias("rule"), F.col("repeated_id").alias("violations"))
+        ).select(F.lit(name).alias("table_name"), "rule", "violations")
 
     def missing(fk: str, parent: DataFrame, rule: str) -> DataFrame:
         return missing_references(orders, fk, parent).agg(F.count(F.lit(1)).alias("violations")).select(

@@ -163,8 +163,13 @@ def expand_copies(df: DataFrame, cols: list[str], copies, chunk: int = 10000) ->
 
 
 def dedupe_customers(customers: DataFrame) -> DataFrame:
-    """Distinct customer rows, flagging ids that still have two or more versions."""
-    distinct_rows = customers.distinct()
+    """Distinct customer rows, flagging ids that still have two or more versions.
+
+    The distinct rows are written once to the checkpoint folder and read by both the
+    version count and the flagging join.
+    """
+    shared_dir(customers.sparkSession)
+    distinct_rows = customers.distinct().checkpoint()
     versions = (
         distinct_rows.where(F.col("id").isNotNull())
         .groupBy("id")

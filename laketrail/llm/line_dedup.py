@@ -13,54 +13,32 @@ than ``MIN_CHARS`` stay: they repeat by chance.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from laketrail.llm.words import mix
+from laketrail.llm.words import RunningHash, mix
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
 
 MIN_CHARS = 20
 BLOCKS = 2
-_FACTOR = 0x9E3779B97F4A7C15
-_INVERSE = pow(_FACTOR, -1, 1 << 64)
 _CHUNK_CHARS = 1_000_000
 _LAST = (1 << 63) - 1  # the place of documents without an id
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> np.ndarray:
-    """base ** 0, 1, ... modulo 2 ** 64, for 2 ** bits exponents."""
-    out = np.full(1 << bits, base, dtype="uint64")
-    out[0] = 1
-    return np.cumprod(out, dtype="uint64")
-
-
 class Substrings:
-    """Hashes of any part of many lines, from running sums over all their characters.
-
-    The hash of characters c0 c1 ... is the sum of ci * F ** i modulo 2 ** 64.
-    """
+    """Hashes of any part of many lines."""
 
     def __init__(self, lines: list[str]):
         codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        bits = max(20, (len(codes) + 2).bit_length())
-        self._up, self._down = _powers(_FACTOR, bits), _powers(_INVERSE, bits)
-        self.sums = np.zeros(len(codes) + 1, dtype="uint64")
         # Characters are spread first, so that parts of few distinct characters do not collide.
-        np.cumsum(mix(codes.astype("uint64") + np.uint64(1)) * self._up[: len(codes)], out=self.sums[1:])
+        self.part = RunningHash(mix(codes.astype("uint64") + np.uint64(1))).part
         self.length = np.array([len(line) for line in lines], dtype="int64")
         self.start = np.cumsum(self.length) - self.length
 
-    def part(self, begin, end, shift=0):
-        """Hash of the characters from ``begin`` to ``end``, as if placed at ``begin - shift``."""
-        return (self.sums[end] - self.sums[begin]) * self._down[shift]
-
     def whole(self) -> np.ndarray:
         return mix(self.part(self.start, self.start + self.length, self.start) + self.length.astype("uint64"))
 

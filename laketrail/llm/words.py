@@ -8,11 +8,12 @@ words are array operations whatever the number or length of the texts.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 
-_FACTOR = 0x9E3779B97F4A7C15 | 1
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 _CHUNK_CHARS = 4_000_000
 
 
@@ -29,9 +30,29 @@ def _kinds() -> np.ndarray:
     return kinds
 
 
-@cache
-def _powers(n: int) -> np.ndarray:
-    return np.concatenate([[1], np.cumprod(np.full(n - 1, _FACTOR, dtype="uint64"))]).astype("uint64")
+@lru_cache(maxsize=4)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """base ** 0, 1, ... modulo 2 ** 64, for 2 ** bits exponents."""
+    out = np.full(1 << bits, base, dtype="uint64")
+    out[0] = 1
+    return np.cumprod(out, dtype="uint64")
+
+
+class RunningHash:
+    """Hashes of any run of ``values``, from running sums over all of them.
+
+    The hash of v0 v1 ... is the sum of vi * F ** i modulo 2 ** 64.
+    """
+
+    def __init__(self, values: np.ndarray):
+        bits = max(20, (len(values) + 2).bit_length())
+        self._down = _powers(_INVERSE, bits)
+        self.sums = np.zeros(len(values) + 1, dtype="uint64")
+        np.cumsum(values * _powers(_FACTOR, bits)[: len(values)], out=self.sums[1:])
+
+    def part(self, begin, end, first):
+        """Hash of the values from ``begin`` to ``end``, in a run whose value 0 is at ``first``."""
+        return (self.sums[end] - self.sums[begin]) * self._down[first]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -81,7 +102,7 @@ class Words:
             return mix(h)
         for w in at:  # a few very long words: one product each
             codes = self.codes[self.start[w] : self.end[w]].astype("uint64") + np.uint64(1)
-            h[w] = (codes * _powers(len(codes))[::-1]).sum(dtype="uint64")
+            h[w] = (codes[::-1] * _powers(_FACTOR, len(codes).bit_length())[: len(codes)]).sum(dtype="uint64")
         return mix(h)
 
     def prefix_hashes(self, n: int) -> np.ndarray:

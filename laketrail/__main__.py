@@ -1,10 +1,12 @@
-"""Run one query or job and store its result.
+"""Run a lake job on a lasting lake, or one query, and store its result.
 
+    python -m laketrail refresh s3a://bucket/lake --jdbc-url jdbc:postgresql://host/warehouse
     spark-submit --py-files laketrail.zip laketrail/__main__.py \\
-        plans.shop:sales_by_customer_query s3a://bucket/exports s3a://bucket/out/sales_by_customer
+        query plans.shop:sales_by_customer_query s3a://bucket/exports s3a://bucket/out/sales_by_customer
 
-The first argument names a function of (spark, tables_dir) by module path under the package
-and function name. The result is written to the output path (Parquet by default).
+``refresh`` takes a lake from the CSV exports in its raw zone to stored reports and marts.
+``query`` runs a function of (spark, tables_dir), named by module path under the package, and
+writes the result to the output path.
 """
 
 from __future__ import annotations
@@ -14,22 +16,34 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from laketrail.plans import jobs
 from laketrail.session import apply_scale_settings
+from laketrail.sources.lake import Lake
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="laketrail", description=__doc__.splitlines()[0])
-    parser.add_argument("function", help="module:function under laketrail, e.g. plans.shop:sales_by_customer_query")
-    parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
-    parser.add_argument("output", help="where to store the result")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--shuffle-partitions", type=int, default=None)
+    commands = parser.add_subparsers(dest="command", required=True)
+    refresh = commands.add_parser("refresh", help="raw CSV exports to stored reports and marts")
+    refresh.add_argument("lake_root", help="folder holding the raw, processed and curated zones")
+    refresh.add_argument("--jdbc-url", help="also replace the coin marts in this database")
+    refresh.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE")
+    query = commands.add_parser("query", help="run one query over a folder of tables")
+    query.add_argument("function", help="module:function under laketrail, e.g. plans.shop:sales_by_customer_query")
+    query.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
+    query.add_argument("output", help="where to store the result")
     args = parser.parse_args(argv)
 
+    spark = SparkSession.builder.appName(f"laketrail {args.command}").getOrCreate()
+    apply_scale_settings(spark, args.shuffle_partitions)
+    if args.command == "refresh":
+        properties = dict(p.split("=", 1) for p in args.jdbc_property)
+        jobs.refresh_lake(spark, Lake(args.lake_root), args.format, args.jdbc_url, properties)
+        return
     module_name, func_name = args.function.split(":", 1)
     func = getattr(importlib.import_module(f"laketrail.{module_name}"), func_name)
-    spark = SparkSession.builder.appName(f"laketrail {func_name}").getOrCreate()
-    apply_scale_settings(spark, args.shuffle_partitions)
     func(spark, args.tables_dir).write.format(args.format).mode("overwrite").save(args.output)
 
 

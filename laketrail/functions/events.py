@@ -49,10 +49,14 @@ def object_name(sequence: Column, landed_at: Column) -> Column:
     )
 
 
-def line_amount(price: Column, quantity: Column) -> Column:
-    """price x quantity as an amount with two decimals, halves rounded away from zero.
+def exact_amount(price: Column, quantity: Column) -> Column:
+    """price x quantity with two decimals, halves rounded away from zero, as wide as it needs.
 
     The double price is read as the decimal it is written as, so the product is exact.
     """
-    exact = price.try_cast("decimal(20,8)") * quantity
-    return F.round(exact, 2).try_cast("decimal(10,2)")
+    return F.round(price.try_cast("decimal(20,8)") * quantity, 2)
+
+
+def line_amount(price: Column, quantity: Column) -> Column:
+    """``exact_amount`` as the shop stores amounts; null where it does not fit."""
+    return exact_amount(price, quantity).try_cast("decimal(10,2)")

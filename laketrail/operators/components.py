@@ -53,19 +53,15 @@ def _is_star_forest(e: DataFrame) -> bool:
     return multi.isEmpty() and chained.isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node (column ``node``) with the smallest node of its component.
 
     ``edges`` has columns ``src`` and ``dst``. Returns ``node`` and ``component``.
     """
     shared_dir(nodes.sparkSession)
     e = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = _small_star(_large_star(e)).checkpoint()
-    else:
-        raise RuntimeError("connected components did not converge")
     labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return (
         nodes.select("node")

@@ -46,14 +46,3 @@ def too_long_values(df: DataFrame, table_name: str, limits: dict[str, int], key:
 def any_too_long(limits: dict[str, int]):
     return reduce(lambda a, b: a | b, [F.coalesce(code_points(F.col(c)) > n, F.lit(False)) for c, n in limits.items()])
 
-
-def rows_with_repeated_key(df: DataFrame, key: str = "id") -> DataFrame:
-    """Rows whose non-null key is held by another row too (a count per key, then a join)."""
-    repeated = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") > 1)
-        .select(key)
-    )
-    return df.join(repeated, key, "left_semi")

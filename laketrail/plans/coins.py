@@ -78,12 +78,12 @@ def market_cap_ranking(coins: DataFrame) -> DataFrame:
     latest = latest_per_coin(coins).select(
         "name", "symbol", (F.col("price") * F.col("circulating_supply")).alias("market_cap")
     )
-    total = latest.agg(F.sum("market_cap")).scalar()
     ranked = with_positions(
         latest,
         [F.desc_nulls_last("market_cap"), F.asc("name"), F.asc("symbol")],
         name="cap_rank",
     )
+    total = ranked.agg(F.sum("market_cap")).scalar()  # over the stored ranks, not the snapshots again
     return ranked.select(
         "name",
         "symbol",
@@ -239,6 +239,33 @@ def table_preview(df: DataFrame, n: int = 20, key: str = "id") -> DataFrame:
     return df.orderBy(key).limit(n)
 
 
+def coin_run_summary(runs: DataFrame, run_rows: DataFrame, coins: DataFrame) -> DataFrame:
+    """Per ingestion run that listed coins: how many, how many are new since the previous such
+    run and how many it dropped.
+
+    A coin is new in a run unless the run before listed it too, which a window over the coin's
+    own runs tells; dropped coins follow from the two runs' sizes. Runs are numbered in one
+    window over one row per run, a log that stays small.
+    """
+    listed = (
+        run_rows.join(coins.select(F.col("id").alias("listing_id"), "name", "symbol"), "listing_id")
+        .join(runs, "run_id")
+        .where(F.col("name").isNotNull() & F.col("symbol").isNotNull())
+        .select("run_id", "started_at", "name", "symbol")
+        .distinct()
+    )
+    order = Window.orderBy("started_at", "run_id")
+    numbers = listed.select("run_id", "started_at").distinct().withColumn("number", F.row_number().over(order))
+    of_coin = Window.partitionBy("name", "symbol").orderBy("number")
+    seen = listed.join(numbers.select("run_id", "number"), "run_id").withColumn("before", F.lag("number").over(of_coin))
+    per_run = seen.groupBy("run_id", "started_at").agg(
+        F.count(F.lit(1)).alias("coins"),
+        F.count_if(F.col("before").isNull() | (F.col("before") < F.col("number") - 1)).alias("new_coins"),
+    )
+    previous = F.coalesce(F.lag("coins").over(order), F.lit(0))
+    return per_run.withColumn("dropped_coins", previous + F.col("new_coins") - F.col("coins"))
+
+
 # ---- queries over a folder of tables ---------------------------------------------------
 
 
@@ -318,6 +345,11 @@ def table_preview_query(spark, tables_dir, n: int = 20):
     return table_preview(_coins(spark, tables_dir), n)
 
 
+def coin_run_summary_query(spark, tables_dir):
+    runs, rows = read_table(spark, tables_dir, "coin_runs"), read_table(spark, tables_dir, "coin_run_rows")
+    return coin_run_summary(runs, rows, _coins(spark, tables_dir))
+
+
 # ---- the same computations in plain SQL over the source tables -------------------------
 
 # Listing year in UTC of ISO text: valid form, year not 0000, text without zone read as UTC.
@@ -469,3 +501,17 @@ COIN_SUPPLY_CHANGES_SQL = (
     "CASE WHEN previous_supply <> 0 THEN (circulating_supply - previous_supply) / previous_supply END AS change_ratio "
     "FROM l"
 )
+
+COIN_RUN_SUMMARY_SQL = """
+WITH l AS (SELECT DISTINCT r.run_id, r.started_at, c.name, c.symbol FROM coin_run_rows x
+           JOIN coin_runs r USING (run_id) JOIN coin_listings c ON c.id = x.listing_id
+           WHERE c.name IS NOT NULL AND c.symbol IS NOT NULL),
+     n AS (SELECT run_id, started_at, row_number() OVER (ORDER BY started_at, run_id) AS k
+           FROM (SELECT DISTINCT run_id, started_at FROM l)),
+     s AS (SELECT n.k, l.name, l.symbol FROM l JOIN n USING (run_id))
+SELECT n.run_id, n.started_at, COUNT(*) AS coins, COUNT(*) FILTER (WHERE b.k IS NULL) AS new_coins,
+       (SELECT COUNT(*) FROM s o LEFT JOIN s a ON a.k = o.k + 1 AND a.name = o.name AND a.symbol = o.symbol
+        WHERE o.k = n.k - 1 AND a.k IS NULL) AS dropped_coins
+FROM n JOIN s USING (k) LEFT JOIN s b ON b.k = s.k - 1 AND b.name = s.name AND b.symbol = s.symbol
+GROUP BY n.k, n.run_id, n.started_at
+"""

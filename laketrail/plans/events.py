@@ -8,7 +8,7 @@ one very active user (a test device) does not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketrail.functions.dates import utc_date_of_epoch
@@ -18,6 +18,7 @@ from laketrail.functions.events import (
     event_envelope,
     event_json,
     flat_event_columns,
+    exact_amount,
     line_amount,
     object_name,
 )
@@ -157,7 +158,7 @@ def late_event_report(events: DataFrame, late_after_seconds: int = 3600) -> Data
 
 def revenue_by_state(events: DataFrame) -> DataFrame:
     purchases = events_dedupe(events).where(F.col("event.action") == PURCHASE)
-    amount = line_amount(F.col("event.price"), F.col("event.quantity"))
+    amount = exact_amount(F.col("event.price"), F.col("event.quantity"))
     return purchases.groupBy(F.col("user.state").alias("state")).agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum(amount).cast("decimal(20,2)").alias("revenue"),
@@ -291,6 +292,34 @@ def product_view_to_order_conversion(products: DataFrame, events: DataFrame, ord
     )
 
 
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Users by the month they were first seen in, and how many of them are active in each later month."""
+    ts = F.col("event.timestamp")
+    active = (
+        events.where(F.col("user.id").isNotNull() & ts.isNotNull())
+        .select(F.col("user.id").alias("user_id"), F.trunc(utc_date_of_epoch(ts), "month").alias("month"))
+        .distinct()
+    )
+    first = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    after = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    counts = first.groupBy("cohort_month", after.cast("int").alias("months_after")).agg(F.count(F.lit(1)).alias("users"))
+    # Every user is active in their first month, so that month's users are the whole cohort.
+    cohort = F.max(F.when(F.col("months_after") == 0, F.col("users"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_users", cohort).withColumn("retention", F.col("users") / F.col("cohort_users"))
+
+
+def open_carts(events: DataFrame) -> DataFrame:
+    """Products that a user added to the cart and has neither removed nor bought since."""
+    ts, action = F.col("event.timestamp"), F.col("event.action")
+    known = F.col("user.id").isNotNull() & F.col("event.product_id").isNotNull() & ts.isNotNull()
+    latest = events.where(known).groupBy(F.col("user.id").alias("user_id"), F.col("event.product_id").alias("product_id")).agg(
+        F.max(F.when(action == "add_to_cart", ts)).alias("added"),
+        F.max(F.when(action.isin("remove_from_cart", PURCHASE), ts)).alias("gone"),
+    )
+    still_in = F.col("added").isNotNull() & (F.col("gone").isNull() | (F.col("gone") < F.col("added")))
+    return latest.where(still_in).select("user_id", "product_id", F.timestamp_seconds("added").alias("added_at"))
+
+
 # ---- queries over a folder of tables ---------------------------------------------------
 
 
@@ -372,6 +401,14 @@ def product_view_to_order_conversion_query(spark, tables_dir):
     )
 
 
+def user_retention_cohorts_query(spark, tables_dir):
+    return retention_cohorts(_events(spark, tables_dir))
+
+
+def open_carts_query(spark, tables_dir):
+    return open_carts(_events(spark, tables_dir))
+
+
 # ---- the same computations in plain SQL over the source tables -------------------------
 
 _DISTINCT_EVENTS = '(SELECT DISTINCT "user", event, landed_at FROM app_events)'
@@ -501,3 +538,22 @@ SELECT p.id AS product_id, COALESCE(v.views, 0) AS views, COALESCE(o.orders, 0)
          AS orders_per_view
 FROM products p LEFT JOIN v ON v.pid = p.id LEFT JOIN o ON o.product_id = p.id
 """
+
+USER_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT "user".id AS u, date_trunc('month', make_timestamp(event.timestamp * 1000000)) AS m
+           FROM app_events WHERE "user".id IS NOT NULL AND event.timestamp IS NOT NULL),
+     f AS (SELECT u, MIN(m) AS c FROM a GROUP BY u)
+SELECT CAST(c AS DATE) AS cohort_month, CAST(datediff('month', c, m) AS INTEGER) AS months_after, COUNT(*) AS users,
+       (SELECT COUNT(*) FROM f x WHERE x.c = f.c) AS cohort_users,
+       COUNT(*) / (SELECT COUNT(*) FROM f x WHERE x.c = f.c) AS retention
+FROM a JOIN f USING (u) GROUP BY f.c, m
+"""
+
+OPEN_CARTS_SQL = """
+WITH e AS (SELECT "user".id AS user_id, event.product_id AS product_id, event.timestamp AS t, event.action AS a FROM app_events
+           WHERE "user".id IS NOT NULL AND event.product_id IS NOT NULL AND event.timestamp IS NOT NULL),
+     c AS (SELECT user_id, product_id, MAX(t) AS t FROM e WHERE a = 'add_to_cart' GROUP BY ALL)
+SELECT user_id, product_id, make_timestamp(t * 1000000) AS added_at FROM c
+WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.user_id = c.user_id AND e.product_id = c.product_id
+                  AND e.a IN ('remove_from_cart', 'purchase') AND e.t >= c.t)
+"""

@@ -7,12 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketrail.functions.text import CATEGORY_ROTATION, code_points, cyclic_category, folded_key, name_key
+from laketrail.functions.text import CATEGORY_ROTATION, code_points, cyclic_category, folded, folded_key, name_key
 from laketrail.operators.quality import (
     any_too_long,
     key_violations,
     missing_references,
-    rows_with_repeated_key,
     too_long_values,
 )
 from laketrail.schemas import TEXT_LIMITS
@@ -62,7 +61,7 @@ def category_spelling_variants(products: DataFrame) -> DataFrame:
     """Per stored category text: the rotation category it stands for once case, spacing and
     accents are folded away (null when it matches none), whether it is stored exactly that
     way, and how many products carry it."""
-    canon = F.create_map(*[x for c in CATEGORY_ROTATION for x in (folded_key(F.lit(c)), F.lit(c))])
+    canon = F.create_map(*[x for c in CATEGORY_ROTATION for x in (F.lit(folded(c)), F.lit(c))])
     per = products.groupBy(F.col("category").alias("stored_category")).agg(F.count(F.lit(1)).alias("products"))
     canonical = canon[folded_key(F.col("stored_category"))]
     return per.select(
@@ -82,7 +81,8 @@ def shop_quality_report(customers: DataFrame, products: DataFrame, orders: DataF
             F.count_if(F.col("id").isNull()).alias("null_id"),
             F.count_if(any_too_long(limits)).alias("too_long"),
         )
-        repeated = rows_with_repeated_key(df).agg(F.count(F.lit(1)).alias("repeated_id"))
+        per_id = df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+        repeated = per_id.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("repeated_id"))
         # One pass per table for the two row-level rules, unpivoted into rule rows.
         row_rules = counts.unpivot([], ["null_id", "too_long"], "rule", "violations")
         return row_rules.unionByName(

@@ -264,11 +264,43 @@ def order_totals(orders: DataFrame, products: DataFrame) -> DataFrame:
 def sort_by_measure(df: DataFrame, measure: str, tie_columns: list[str]) -> DataFrame:
     """Every row once, ranked by ``measure`` descending (nulls last), ties by the other columns.
 
-    The rank is a global position computed without a single-task window.
+    The rank is a global position computed without a single-task window. The rows come back in
+    that order: they are sorted across partitions once, and numbering them keeps their places.
     """
     order = [F.desc_nulls_last(measure)] + [F.asc_nulls_last(c) for c in tie_columns]
     ranked = with_positions(df, order, name="rank")
-    return ranked.select("rank", *df.columns).orderBy("rank")
+    return ranked.select("rank", *df.columns)
+
+
+def products_bought_together(orders: DataFrame, k: int = 10) -> DataFrame:
+    """For each product the ``k`` others whose buyers overlap most with its own.
+
+    Similarity is the number of customers who bought both over those who bought either. Each
+    customer counts once per product, so pairs are only formed between a customer's distinct
+    products, once per pair, and folded to one count per pair before the shuffle.
+    """
+    bought = orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    bought = bought.select("customer_id", "product_id").distinct()
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    other = bought.select("customer_id", F.col("product_id").alias("other_product_id"))
+    pairs = (
+        bought.join(other, "customer_id")
+        .where(F.col("product_id") < F.col("other_product_id"))
+        .groupBy("product_id", "other_product_id")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    either = F.col("buyers") + F.col("other_buyers") - F.col("customers")
+    scored = (
+        pairs.join(buyers, "product_id")
+        .join(buyers.select(F.col("product_id").alias("other_product_id"), F.col("buyers").alias("other_buyers")), "other_product_id")
+        .select("product_id", "other_product_id", "customers", (F.col("customers") / either).alias("similarity"))
+    )
+    both_ways = scored.unionByName(
+        scored.select(F.col("other_product_id").alias("product_id"), F.col("product_id").alias("other_product_id"), "customers", "similarity")
+    )
+    order = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "other_product_id")
+    ranked = both_ways.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("product_id", "rank", "other_product_id", "customers", "similarity")
 
 
 # ---- queries over a folder of tables ---------------------------------------------------
@@ -359,6 +391,10 @@ def price_orders_from_catalog_query(spark: SparkSession, tables_dir: str) -> Dat
     return price_orders_from_catalog(orders, products)
 
 
+def products_bought_together_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products_bought_together(_shop(spark, tables_dir)[0])
+
+
 # ---- the same reports in plain SQL over the source tables (used to check the plans) --------
 
 SALES_BY_CUSTOMER_SQL = """
@@ -493,3 +529,15 @@ SELECT o.id, o.product_id, o.quantity, p.price AS unit_price,
        CAST(o.quantity * p.price AS DECIMAL(10,2)) AS order_total
 FROM shop_orders o JOIN products p ON o.product_id = p.id
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id AS c, product_id AS p FROM shop_orders WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+     n AS (SELECT p, COUNT(*) AS n FROM b GROUP BY p),
+     x AS (SELECT a.p AS product_id, o.p AS other_product_id, COUNT(*) AS customers
+           FROM b a JOIN b o ON a.c = o.c AND a.p <> o.p GROUP BY ALL),
+     s AS (SELECT x.*, customers / (na.n + nb.n - customers) AS similarity
+           FROM x JOIN n na ON na.p = product_id JOIN n nb ON nb.p = other_product_id)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_product_id) AS INTEGER) AS rank,
+       other_product_id, customers, similarity
+FROM s QUALIFY rank <= 10
+"""

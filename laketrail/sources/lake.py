@@ -26,6 +26,10 @@ CSV_OPTIONS = {
 }
 
 
+# Rows per CSV file: a file is read by one task.
+CSV_FILE_ROWS = 1_000_000
+
+
 @dataclass(frozen=True)
 class Lake:
     """The three zone roots under one base URI."""
@@ -45,11 +49,11 @@ class Lake:
         return self.path(CURATED, table)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
     """A folder of CSV files with a header; a declared schema skips the inference pass.
 
-    ``multi_line`` allows line breaks inside quoted values, at the cost of reading each file
-    in one task.
+    ``multi_line`` allows line breaks inside quoted values. Each file is then read in one task,
+    which is why ``write_csv`` keeps files small; turn it off for large files without such values.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
@@ -57,7 +61,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).mode(mode).csv(path)
 
 
 def read_lake_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laketrail import schemas
 from laketrail.plans.jobs import IngestState, committed_side_table, run_listing_ingestion, upsert_latest_snapshots
+from laketrail.sources.committed import CommittedTable
 from laketrail.sources.lake import Lake
 from laketrail.streaming.runner import read_parquet_stream, run_available
 
@@ -51,6 +52,4 @@ def latest_quote_stream(
 
 
 def read_latest_quotes(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.schema(schemas.TB_COINS).parquet(state_path).select(
-        "name", "symbol", "id", "last_updated", "price"
-    )
+    return CommittedTable(spark, state_path, schemas.TB_COINS).read().select("name", "symbol", "id", "last_updated", "price")

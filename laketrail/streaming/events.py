@@ -9,14 +9,15 @@ so a batch retried after a failure replaces its own output instead of adding to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail import schemas
-from laketrail.functions.events import epoch_seconds, line_amount, object_name
+from laketrail.functions.dates import utc_date_of_epoch
+from laketrail.functions.events import epoch_seconds, exact_amount, flat_event_columns, object_name
 from laketrail.operators.positions import with_positions
 from laketrail.plans.events import PURCHASE, event_sessions, landing_order
-from laketrail.session import shared_dir
+from laketrail.session import shared_dir, use_utc
 from laketrail.sources.lake import table_exists
 from laketrail.streaming.runner import read_event_stream, run_available
 
@@ -82,7 +83,7 @@ def windowed_event_counts_stream(
     ts = F.col("event.timestamp")
     start = F.floor(ts / HOUR) * HOUR
     rows = stream.where(ts.isNotNull()).withColumn("__start", start)
-    on_time = epoch_seconds(F.col("landed_at")) <= F.col("__start") + HOUR + allowed_lateness_seconds
+    on_time = F.col("landed_at") <= F.timestamp_seconds(F.col("__start") + HOUR + allowed_lateness_seconds)
     counts = (
         rows.where(on_time)
         .groupBy(F.timestamp_seconds(F.col("__start")).alias("window_start"), F.col("event.page").alias("page"))
@@ -100,19 +101,45 @@ def windowed_event_counts_stream(
     run_available(late.writeStream.format("parquet").option("path", late_path), f"{checkpoint}/late")
 
 
+_EVENT = ["user", "event", "landed_at"]
+
+
+def _store_new_rows(batch: DataFrame, batch_id: int, sink_path: str, schema: str, day: Column) -> DataFrame:
+    """Store the rows of a micro-batch that no earlier one stored, by ``day``, and return them as
+    stored. Equal rows have the same day, so only the days in the batch are looked at; a
+    replayed batch replaces its own folder."""
+    spark, columns = batch.sparkSession, batch.columns
+    batch = batch.dropDuplicates().withColumn("day", day)
+    stored = stored_rows(spark, sink_path, schema)
+    if stored is not None:
+        days = [r.day for r in batch.select("day").distinct().collect()]
+        asked = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False))
+        earlier = stored.where((F.col("batch_id") < batch_id) & asked).select(*[F.col(c).alias(f"stored_{c}") for c in columns])
+        batch = batch.join(earlier, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in columns], "left_anti")
+    folder = _batch_folder(sink_path, batch_id)
+    batch.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
+    return spark.read.schema(f"{schema}, day DATE").parquet(folder).select(*columns)
+
+
+def stored_rows(spark: SparkSession, sink_path: str, schema: str = schemas.APP_EVENTS) -> DataFrame | None:
+    """The distinct rows stored under ``sink_path`` with their day and micro-batch; None before
+    the first micro-batch."""
+    if not table_exists(spark, sink_path):
+        return None
+    return spark.read.schema(f"{schema}, batch_id BIGINT, day DATE").parquet(sink_path)
+
+
 def dedupe_event_stream(
-    spark: SparkSession, source: str, sink_path: str, checkpoint: str,
-    landing_disorder: str = "1 day", max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, sink_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> None:
-    """Pass each distinct event (equal user, event and landed_at) on once.
-
-    Copies of an event share ``landed_at``, so the streaming dedupe state can be dropped
-    once the landing-time watermark has passed it; ``landing_disorder`` bounds how far
-    arrival order may stray from landing order.
-    """
+    """Pass each distinct event (equal user, event and landed_at) on once, however far apart its
+    copies arrive and in whatever order events land."""
     stream = read_event_stream(spark, source, max_files_per_trigger)
-    distinct = stream.withWatermark("landed_at", landing_disorder).dropDuplicates(["user", "event", "landed_at"])
-    run_available(distinct.writeStream.format("parquet").option("path", sink_path), checkpoint)
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        _store_new_rows(batch.select(*_EVENT), batch_id, sink_path, schemas.APP_EVENTS, F.to_date("landed_at"))
+
+    run_available(stream.writeStream.foreachBatch(keep_new), checkpoint)
 
 
 def accept_session_events_stream(
@@ -133,26 +160,63 @@ def sessions_from_accepted(spark: SparkSession, accepted_path: str, gap_seconds:
 
 
 def purchase_revenue_stream(
-    spark: SparkSession, source: str, result_path: str, checkpoint: str,
-    landing_disorder: str = "1 day", max_files_per_trigger: int | None = None,
+    spark: SparkSession, source: str, result_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> None:
-    """Running purchases, units and revenue per product; exact repeats count once.
+    """Running purchases, units and revenue per product; exact repeats count once, and no
+    purchase is too late.
 
-    The per-product totals are streaming state (one row per product); each micro-batch
-    replaces the result table with the complete totals.
+    Each micro-batch stores its new purchases and their totals per product in folders of its
+    own; ``read_purchase_revenue`` adds the totals up.
     """
     stream = read_event_stream(spark, source, max_files_per_trigger)
-    purchases = stream.where(
-        (F.col("event.action") == PURCHASE) & F.col("event.product_id").isNotNull()
-    )
-    distinct = purchases.withWatermark("landed_at", landing_disorder).dropDuplicates(["user", "event", "landed_at"])
-    totals = distinct.groupBy(F.col("event.product_id").alias("product_id")).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum("event.quantity"), F.lit(0)).cast("long").alias("units"),
-        F.sum(line_amount(F.col("event.price"), F.col("event.quantity"))).cast("decimal(20,2)").alias("revenue"),
+    purchases = stream.where((F.col("event.action") == PURCHASE) & F.col("event.product_id").isNotNull())
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        purchases = batch.select(*_EVENT)
+        new = _store_new_rows(purchases, batch_id, f"{result_path}/purchases", schemas.APP_EVENTS, F.to_date("landed_at"))
+        totals = new.groupBy(F.col("event.product_id").alias("product_id")).agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum("event.quantity").alias("units"),
+            F.sum(exact_amount(F.col("event.price"), F.col("event.quantity"))).cast("decimal(38,2)").alias("revenue"),
+        )
+        totals.write.mode("overwrite").parquet(_batch_folder(f"{result_path}/totals", batch_id))
+
+    run_available(purchases.writeStream.foreachBatch(add), checkpoint)
+
+
+def read_purchase_revenue(spark: SparkSession, result_path: str) -> DataFrame:
+    """Purchases, units and revenue per product over all micro-batches so far."""
+    schema = "product_id BIGINT, purchases BIGINT, units BIGINT, revenue DECIMAL(38,2)"
+    return spark.read.schema(schema).parquet(f"{result_path}/totals").groupBy("product_id").agg(
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
     )
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
 
-    run_available(totals.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
+FLAT_EVENT = (
+    "user_id BIGINT, name STRING, sex STRING, address STRING, ip STRING, state STRING, latitude DOUBLE, "
+    "longitude DOUBLE, timestamp BIGINT, page STRING, action STRING, product_id BIGINT, quantity INT, "
+    "estoque_id INT, price DOUBLE, estoque_id_number INT"
+)
+
+
+def event_lake_job(spark: SparkSession, raw_path: str, table_path: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add the JSON events landed under ``raw_path`` since the last run to the processed table,
+    partitioned by the UTC day of the event, and return the whole table.
+
+    Records equal in all sixteen fields are one event, however far apart they land. The
+    checkpoint knows which files were taken in; a stopped run is repeated without doubling any.
+    """
+    use_utc(spark)
+    reader = spark.readStream.schema(schemas.APP_EVENT)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        _store_new_rows(batch.select(*flat_event_columns()), batch_id, table_path, FLAT_EVENT, utc_date_of_epoch(F.col("timestamp")))
+
+    run_available(reader.json(raw_path).writeStream.foreachBatch(add), checkpoint)
+    stored = stored_rows(spark, table_path, FLAT_EVENT)
+    columns = [f.split()[0] for f in FLAT_EVENT.split(", ")]
+    return spark.createDataFrame([], f"day DATE, {FLAT_EVENT}") if stored is None else stored.select("day", *columns)

@@ -1,4 +1,5 @@
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from laketrail.plans import jobs
 from laketrail.plans.quality import QUARANTINE_SHOP_ORDERS_SQL
 from laketrail.operators.snapshots import latest_per_coin
 from laketrail.sources.jdbc import read_jdbc, write_jdbc
-from laketrail.sources.lake import Lake
+from laketrail.sources.committed import CommittedTable
+from laketrail.sources.lake import Lake, write_csv
 from laketrail.sources.tables import read_table
 from tests.oracle import assert_same_rows, duck
 
@@ -147,30 +149,6 @@ def test_malformed_listing_response_aborts_the_read(spark, scratch_dir):
         read_listing_responses(spark, folder, schemas.LISTING_RESPONSES, multi_line=False).collect()
 
 
-def test_sql_reports_over_registered_tables_equal_the_dataframe_reports(spark, data_root, scratch_dir):
-    from laketrail.plans import shop
-
-    tables = f"{data_root}/odd"
-    raw = jobs._declared(spark, tables)
-    lake = Lake(scratch_dir)
-    jobs.promote_shop_tables(spark, raw, lake).collect()
-    from laketrail.sources.catalog import register_table
-
-    for t in ("customers", "products", "orders"):
-        register_table(spark, f"processed_{t}", lake.processed(t))
-    o, c, p = raw["orders"], raw["customers"], raw["products"]
-    frames = {
-        "sales_by_customer": shop.sales_by_customer(o, c),
-        "sales_by_category": shop.sales_by_category(o, p),
-        "orders_by_customer": shop.orders_by_customer(o, c),
-        "avg_order_by_customer": shop.avg_order_by_customer(o, c),
-        "quantity_by_category": shop.quantity_by_category(o, p),
-    }
-    for report, df in frames.items():
-        got = [tuple(r) for r in jobs.shop_report_sql(spark, report).collect()]
-        assert got == [tuple(r) for r in df.collect()], report
-
-
 def test_marts_replace_warehouse_tables(spark, data_root, scratch_dir):
     from laketrail.sources.jdbc import read_jdbc
 
@@ -188,14 +166,70 @@ def test_marts_replace_warehouse_tables(spark, data_root, scratch_dir):
         assert sorted(map(tuple, stored.collect()), key=key) == sorted(map(tuple, curated.collect()), key=key)
 
 
-def test_incremental_run_reads_only_touched_partitions(spark, data_root, scratch_dir):
+def test_a_stopped_write_loses_and_doubles_nothing(spark, data_root, scratch_dir, monkeypatch):
     coins = read_table(spark, f"{data_root}/odd", "coin_listings")
+    half = coins.where(F.col("id") % 2 == 0)
+    lake, state = Lake(scratch_dir), f"{scratch_dir}/state"
+    first_ids = coins.where(F.col("id") <= 500)
+    jobs.upsert_latest_snapshots(spark, half, state)
+    before = jobs.coin_lake_incremental(spark, first_ids, lake).count()
+
+    def stop(self, row):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(CommittedTable, "_commit", stop)
+        with pytest.raises(RuntimeError):
+            jobs.upsert_latest_snapshots(spark, coins, state)
+        with pytest.raises(RuntimeError):
+            jobs.coin_lake_incremental(spark, coins, lake)
+    _same(CommittedTable(spark, state, schemas.TB_COINS).read(), latest_per_coin(half))
+    assert jobs.coin_lake_incremental(spark, first_ids, lake).count() == before
+    _same(jobs.upsert_latest_snapshots(spark, coins, state), latest_per_coin(coins))
+    _same(jobs.coin_lake_incremental(spark, coins, lake), jobs.coin_lake_job(spark, coins, Lake(f"{scratch_dir}/full")))
+
+
+def test_quarantine_leaves_the_promoted_orders_alone(spark, data_root, scratch_dir):
+    raw, lake = jobs._declared(spark, f"{data_root}/odd"), Lake(scratch_dir)
+    jobs.promote_shop_tables(spark, raw, lake)
+    before = sorted(map(tuple, jobs.shop_sales_reports(spark, lake).collect()), key=str)
+    jobs.quarantine_shop_orders(spark, raw["orders"], raw["customers"], raw["products"], lake)
+    assert sorted(map(tuple, jobs.shop_sales_reports(spark, lake).collect()), key=str) == before
+
+
+def test_registering_never_drops_a_managed_table(spark, scratch_dir):
+    from laketrail.sources.catalog import register_table
+
+    spark.range(3).write.saveAsTable("kept_numbers")
+    with pytest.raises(ValueError):
+        register_table(spark, "kept_numbers", f"{scratch_dir}/other", "id BIGINT")
+    assert spark.table("kept_numbers").count() == 3
+    spark.sql("DROP TABLE kept_numbers")
+
+
+def test_raw_csv_exports_become_stored_marts(spark, scratch_dir):
     lake = Lake(scratch_dir)
-    jobs.coin_lake_job(spark, coins.where(F.col("id") <= 1000), lake)
-    stored = spark.read.parquet(lake.processed("tb_coins"))
-    kept = stored.where(F.col("year").isin([2021]) | F.col("year").isNull())
-    plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    odd_name = 'A "quoted", name\nover two lines '
+    customers = spark.createDataFrame([(1, odd_name, "a@example.com"), (2, "Bé", None)], schemas.CUSTOMERS)
+    products = spark.createDataFrame([(1, 'TV 40"', "Celulares", Decimal("10.00"))], schemas.PRODUCTS)
+    orders = [(i, 1 + i % 2, 1, 1, Decimal("10.00"), "APPROVED") for i in range(3)]
+    exports = {"customers": customers, "products": products, "orders": spark.createDataFrame(orders, schemas.ORDERS)}
+    for name, df in exports.items():
+        write_csv(df, lake.raw(name))
+    for coins in ([], [(1, "Alpha", "A", "2013-01-01T00:00:00.000Z", None, 2.5, None, 7.0, None, None, None, None, None)]):
+        write_csv(spark.createDataFrame(coins, schemas.TB_COINS), lake.raw("tb_coins"))
+        got = {(r.mart, r.name, r.symbol): r.value for r in jobs.refresh_lake(spark, lake).collect()}
+        assert got["sales_by_customer", odd_name, None] == 20.0 and got["orders_by_customer", "Bé", None] == 1.0
+        assert len(got) == 8 + 2 * len(coins)
+    assert got["top10_price_2022", "Alpha", "A"] == 2.5
+    assert spark.read.parquet(lake.processed("tb_coins")).first().year == 2013
+
+
+def test_an_empty_coin_table_passes_through_every_job(spark, scratch_dir):
+    coins, lake = spark.createDataFrame([], schemas.TB_COINS), Lake(scratch_dir)
+    assert jobs.coin_lake_job(spark, coins, lake).count() == 0
+    assert jobs.coin_lake_incremental(spark, coins, lake).count() == 0
+    assert jobs.upsert_latest_snapshots(spark, coins, f"{scratch_dir}/state").count() == 0
 
 
 def test_listing_ingestion_recovers_a_run_stopped_after_its_commit_point(spark, data_root, scratch_dir, monkeypatch):

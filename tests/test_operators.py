@@ -104,7 +104,7 @@ def test_command_line_runner_stores_a_query_result(spark, data_root, scratch_dir
     out = f"{scratch_dir}/top_supply"
     before = {k: spark.conf.get(k, None) for k in SCALE_SETTINGS}
     try:
-        main(["plans.coins:top_coins_by_supply_query", f"{data_root}/sf0.001", out, "--shuffle-partitions", "8"])
+        main(["--shuffle-partitions", "8", "query", "plans.coins:top_coins_by_supply_query", f"{data_root}/sf0.001", out])
     finally:
         # The runner tunes the session it runs in; put this shared test session back.
         for key, value in before.items():

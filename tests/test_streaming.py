@@ -50,8 +50,36 @@ def test_dedupe_stream_passes_each_event_once_across_restarts(spark, scratch_dir
     _arrive(spark, source, second)
     event_streams.dedupe_event_stream(spark, source, sink, ckpt)
     event_streams.dedupe_event_stream(spark, source, sink, ckpt)
-    out = spark.read.schema(schemas.APP_EVENTS).parquet(sink)
-    assert out.count() == len(set(first + second))
+    assert event_streams.stored_rows(spark, sink).count() == len(set(first + second))
+
+
+def test_no_event_is_too_late_or_counted_twice(spark, scratch_dir):
+    # Made-up purchases that arrive one file at a time, days out of landing order and repeated.
+    days = [9, 2, 30, 0, 2, 9, 17, 0]
+    purchases = [_event(1, T0 + 86_400 * day, "purchase", product=day, price=1e9 if day == 30 else 2.0) for day in days]
+    source = f"{scratch_dir}/source"
+    for row in purchases:
+        _arrive(spark, source, [row])
+    sink, revenue = f"{scratch_dir}/distinct", f"{scratch_dir}/revenue"
+    for _ in range(2):
+        event_streams.dedupe_event_stream(spark, source, sink, f"{scratch_dir}/c1", max_files_per_trigger=1)
+        event_streams.purchase_revenue_stream(spark, source, revenue, f"{scratch_dir}/c2", max_files_per_trigger=1)
+    stored = event_streams.stored_rows(spark, sink).select("user", "event", "landed_at").collect()
+    assert sorted(r.event.product_id for r in stored) == sorted(set(days))
+    got = {r.product_id: (r.purchases, float(r.revenue)) for r in event_streams.read_purchase_revenue(spark, revenue).collect()}
+    assert got == {day: (1, 1e9 if day == 30 else 2.0) for day in days}
+
+
+def test_landed_json_events_enter_the_table_once(spark, scratch_dir):
+    raw, table, ckpt = f"{scratch_dir}/raw", f"{scratch_dir}/events", f"{scratch_dir}/ckpt"
+    first, late = _event(1, T0 + 5, "view_page"), _event(2, T0 - 86_400 * 40, "purchase")
+    timeless = (first[0], (None, *first[1][1:]), first[2])
+    for rows in ([first, first, timeless], [late, first], [(None, None, first[2])]):
+        spark.createDataFrame(rows, schemas.APP_EVENTS).select("user", "event").write.mode("append").option("ignoreNullFields", "false").json(raw)
+        event_streams.event_lake_job(spark, raw, table, ckpt)
+    got = event_streams.event_lake_job(spark, raw, table, ckpt)
+    assert {(str(r.day), r.user_id) for r in got.collect()} == {("2023-11-22", 2), ("2024-01-01", 1), ("None", 1), ("None", None)}
+    assert got.count() == 4
 
 
 def test_windowed_counts_set_late_rows_aside(spark, scratch_dir, arrivals):
@@ -79,7 +107,7 @@ def test_purchase_revenue_counts_repeats_once(spark, scratch_dir, arrivals):
     event_streams.purchase_revenue_stream(spark, source, result, ckpt)
     _arrive(spark, source, second)
     event_streams.purchase_revenue_stream(spark, source, result, ckpt)
-    got = {r.product_id: (r.purchases, r.units, str(r.revenue)) for r in spark.read.parquet(result).collect()}
+    got = {r.product_id: (r.purchases, r.units, str(r.revenue)) for r in event_streams.read_purchase_revenue(spark, result).collect()}
     assert got == {7: (2, 3, "29.98"), 8: (1, 1, "0.05")}
 
 

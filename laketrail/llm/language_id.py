@@ -72,7 +72,7 @@ class LanguageModel:
         bucket, first = _trigrams(words)
         # Sums over each word, less its best language, so that no word underflows.
         score = np.add.reduceat(self.log_likelihood[bucket], first, axis=0)
-        fit = np.exp(score - score.max(axis=1, keepdims=True)) + 1e-9
+        fit = np.exp(score - score.max(axis=1, keepdims=True)) + np.float32(1e-9)
         begins, n = words.first[full], count[full]
         owner = np.repeat(np.arange(len(full)), n)
 
@@ -80,10 +80,10 @@ class LanguageModel:
             for _ in range(rounds):
                 part = fit * share[owner]
                 part /= part.sum(axis=1, keepdims=True)
-                share = np.add.reduceat(part, begins, axis=0) / n[:, None]
-            return share, np.add.reduceat(np.log((fit * share[owner]).sum(axis=1)), begins)
+                share = (np.add.reduceat(part, begins, axis=0, dtype="float64") / n[:, None]).astype("float32")
+            return share, np.add.reduceat(np.log((fit * share[owner]).sum(axis=1)), begins, dtype="float64")
 
-        share, value = maximise(np.full((len(full), len(self.languages)), 1 / len(self.languages)))
+        share, value = maximise(np.full((len(full), len(self.languages)), 1 / len(self.languages), "float32"))
         cost = penalty * np.log(n + 1)
         open_ = np.ones(len(full), bool)
         for _ in range(len(self.languages) - 1):

@@ -14,7 +14,7 @@ import numpy as np
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_CHUNK_CHARS = 4_000_000
+_CHUNK_CHARS = 1_000_000
 
 
 @cache
@@ -116,7 +116,7 @@ class Words:
 
 
 def chunks(texts: list[str | None]):
-    """Index ranges of ``texts`` whose lengths add up to a few million characters each."""
+    """Index ranges of ``texts`` whose lengths add up to about a million characters each."""
     begin = total = 0
     for i, text in enumerate(texts):
         total += len(text or "")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from laketrail.llm.words import RunningHash, mix
+from laketrail.llm.words import RunningHash, chunks, mix
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
 
@@ -61,6 +61,10 @@ class Substrings:
         return mix(rest + np.uint64(n - 1))
 
 
+def _line_hashes(lines: list[str]) -> list[int]:
+    return [h for a, b in chunks(lines) for h in Substrings(lines[a:b]).whole().view("int64").tolist()]
+
+
 def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view("int64"))
 
@@ -111,35 +115,39 @@ def _variants(texts: DataFrame) -> DataFrame:
 
     def emit(batches):
         for batch in batches:
-            rows = batch.select(["text", "blocks", "line"]).to_pylist()
-            parts = Substrings([r["text"] for r in rows])
-            keys, roles, owners = [], [], []
-
-            def add(found, role, i):
-                keys.append(found)
-                roles.append(np.full(len(found), role, dtype="int32"))
-                owners.append(np.full(len(found), i))
-
-            whole = parts.whole()
-            for i, r in enumerate(rows):
-                if whole[i : i + 1].view("int64")[0] != r["line"]:
-                    continue  # another document with the same id
-                add(whole[i : i + 1], 0, i)
-                for block in sorted(set(r["blocks"])):
-                    shorter, b = divmod(block, BLOCKS)
-                    m = len(r["text"]) - shorter
-                    begin, end = m * b // BLOCKS, m * (b + 1) // BLOCKS + shorter
-                    found = parts.deletions(i, begin, end)
-                    if shorter:
-                        add(found, 1, i)
-                    else:
-                        add(mix(found + np.arange(begin, begin + len(found), dtype="uint64") + np.uint64(1)), 2, i)
-            if keys:
-                owner = pa.array(np.concatenate(owners))
-                yield pa.RecordBatch.from_arrays(
-                    [_signed(np.concatenate(keys)), pa.array(np.concatenate(roles)), *(batch[c].take(owner) for c in ("doc_id", "pos", "line"))],
-                    ["key", "role", "doc_id", "pos", "line"],
-                )
+            for a, b in chunks(batch["text"].to_pylist()):
+                yield from variants(batch.slice(a, b - a))
+
+    def variants(batch):
+        rows = batch.select(["text", "blocks", "line"]).to_pylist()
+        parts = Substrings([r["text"] for r in rows])
+        keys, roles, owners = [], [], []
+
+        def add(found, role, i):
+            keys.append(found)
+            roles.append(np.full(len(found), role, dtype="int32"))
+            owners.append(np.full(len(found), i))
+
+        whole = parts.whole()
+        for i, r in enumerate(rows):
+            if whole[i : i + 1].view("int64")[0] != r["line"]:
+                continue  # another document with the same id
+            add(whole[i : i + 1], 0, i)
+            for block in sorted(set(r["blocks"])):
+                shorter, b = divmod(block, BLOCKS)
+                m = len(r["text"]) - shorter
+                begin, end = m * b // BLOCKS, m * (b + 1) // BLOCKS + shorter
+                found = parts.deletions(i, begin, end)
+                if shorter:
+                    add(found, 1, i)
+                else:
+                    add(mix(found + np.arange(begin, begin + len(found), dtype="uint64") + np.uint64(1)), 2, i)
+        if keys:
+            owner = pa.array(np.concatenate(owners))
+            yield pa.RecordBatch.from_arrays(
+                [_signed(np.concatenate(keys)), pa.array(np.concatenate(roles)), *(batch[c].take(owner) for c in ("doc_id", "pos", "line"))],
+                ["key", "role", "doc_id", "pos", "line"],
+            )
 
     return texts.mapInArrow(emit, "key long, role int, doc_id long, pos int, line long")
 
@@ -239,7 +247,7 @@ def dedupe_lines(docs: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
                     lines = split[i] = texts[i].split("\n")
                     asked += [(i, d["pos"], d["line"], lines[d["pos"]].strip()) for d in drop if d["pos"] < len(lines)]
             # Rows may share an id: a line goes only if it is the one that was found to repeat.
-            found = Substrings([line for *_, line in asked]).whole().view("int64").tolist()
+            found = _line_hashes([line for *_, line in asked])
             counts = [0] * len(texts)
             for (i, pos, expected, _), line in zip(asked, found):
                 if line == expected and split[i][pos] is not None:

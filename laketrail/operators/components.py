@@ -2,9 +2,9 @@
 
 The alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (SoCC 2014), converge in a logarithmic number of rounds for typical
-graphs. Each round is two aggregations and two joins over the edge list; edges are written
-to the shared checkpoint folder every round so lineage stays short and a lost executor only
-recomputes one round. A node of very high degree only skews a join, which adaptive
+graphs. Each round is two aggregations and two joins over the edge list; edges are stored in
+the shared folder every round, in place of those of the round before, so lineage stays short
+and a lost executor only recomputes one round. A node of very high degree only skews a join, which adaptive
 execution splits.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.session import shared_dir
+from laketrail.staging import Staging
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -58,10 +58,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``src`` and ``dst``. Returns ``node`` and ``component``.
     """
-    shared_dir(nodes.sparkSession)
-    e = _canonical(edges).checkpoint()
+    staging, step = Staging(nodes.sparkSession, "components"), 0
+    e = staging.store(_canonical(edges), "edges-0")
     while not _is_star_forest(e):
-        e = _small_star(_large_star(e)).checkpoint()
+        step += 1
+        e = staging.store(_small_star(_large_star(e)), f"edges-{step}")
+        staging.discard(f"edges-{step - 1}")
     labels = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return (
         nodes.select("node")

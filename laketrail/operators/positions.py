@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laketrail.session import shared_dir
+from laketrail.staging import Staging
 
 _ROW = "__row_in_partition"
 _PART = "__partition"
@@ -52,46 +53,15 @@ def with_group_rank(df: DataFrame, group: str, value: str, name: str = "rank") -
     """Add ``name`` = 1 + number of rows in the same ``group`` with a strictly larger ``value``
     (nulls rank below every number; equal values share a rank), without a per-group window.
 
-    Rows are range-partitioned on (group, value descending) and sorted, so equal keys share a
-    partition and a large group spans many partitions. Each partition ranks its own rows in
-    one pass (``mapInPandas`` over the sorted batches); a group's rows in earlier partitions
-    all have larger values, so their count is added as an offset.
+    Rows are range-partitioned on (group, value descending), so equal keys share a partition and
+    a large group spans many partitions. Each partition ranks its own part of a group; the
+    group's rows in earlier partitions all have larger values, so their count is added.
     """
-    import pandas as pd
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    shared_dir(df.sparkSession)
     order = [F.asc_nulls_first(group), F.desc_nulls_last(value)]
-    sorted_rows = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PART, F.spark_partition_id())
-        .checkpoint()
-    )
-    schema = StructType(sorted_rows.schema.fields + [StructField("__local", LongType(), False)])
-
-    def local_ranks(batches):
-        # Batches of one partition arrive in sorted order; a group or a run of equal values
-        # may continue from the previous batch, so its running counts are carried over.
-        carry_group, carry_value, carry_count, carry_first = None, None, 0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            g = pdf[group].astype(object).where(pdf[group].notna(), "\u0000null")
-            v = pdf[value].astype(object).where(pdf[value].notna(), "\u0000null")
-            position = g.groupby(g, sort=False).cumcount().to_numpy()
-            same_group = (g == carry_group).to_numpy()
-            position = position + same_group * carry_count
-            first = pd.Series(position).groupby([g, v], sort=False).transform("min").to_numpy()
-            same_run = same_group & (v == carry_value).to_numpy()
-            first = first.copy()
-            first[same_run] = carry_first
-            pdf["__local"] = (first + 1).astype("int64")
-            carry_group, carry_value = g.iloc[-1], v.iloc[-1]
-            carry_count, carry_first = int(position[-1]) + 1, int(first[-1])
-            yield pdf
-
-    ranked = sorted_rows.mapInPandas(local_ranks, schema)
+    placed = df.repartitionByRange(*order).withColumn(_PART, F.spark_partition_id())
+    sorted_rows = Staging(df.sparkSession, "ranks").store(placed, "placed")
+    part_of_group = Window.partitionBy(_PART, group).orderBy(F.desc_nulls_last(value))
+    ranked = sorted_rows.withColumn("__local", F.rank().over(part_of_group).cast("long"))
     counts = sorted_rows.groupBy(_PART, group).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         _PART,

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.llm.words import Words, chunks, runs
 from laketrail.sources.tables import read_table
 
@@ -159,6 +160,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
     nothing; every row of a repeated document or item is treated as its own.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     items = items.where("text is not null")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.llm.toxicity import fold
 from laketrail.llm.words import Words, chunks
 from laketrail.sources.tables import read_table
@@ -118,6 +119,7 @@ def fit_languages(examples: DataFrame, most_documents: int = 4_000) -> LanguageM
     fewer); rows without a language or text are skipped. Trigrams are counted on the executors;
     only one count per language and bucket comes back.
     """
+    bound_text_batches(examples.sparkSession)
     examples = examples.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     examples = examples.where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in examples.groupBy("lang").count().collect()}
@@ -154,6 +156,7 @@ def fit_languages(examples: DataFrame, most_documents: int = 4_000) -> LanguageM
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with lang_pred (a learned language, or ``und`` for a text without a letter) and
     score (that language's share of the words, 0 for ``und``); other columns are kept."""
+    bound_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
 

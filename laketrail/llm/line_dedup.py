@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.llm.words import RunningHash, chunks, mix
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
@@ -210,6 +211,7 @@ def dedupe_lines(docs: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
     empty, a null text stays null. Rows that repeat a document id count as one document, and
     documents without an id come last. Up to ``broadcast_rows`` candidate lines are broadcast.
     """
+    bound_text_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "lines")
     docs = docs.drop("lines_removed").withColumn("text", F.col("text").cast("string"))
     lines = staging.store(_line_table(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST))), "lines")

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.sources.tables import read_table
 
 # Elements that start a new line of text.
@@ -162,6 +163,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 [*columns, pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], [*kept, "text", "n_chars"]
             )
 
+    bound_text_batches(pages.sparkSession)
     source = pages.select(*kept, F.col("html").cast("string").alias("html"))
     fields = pages.select(*kept, F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema
     return source.mapInArrow(extract, fields)

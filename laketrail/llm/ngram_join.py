@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.llm.words import Words, chunks, mix, runs
 from laketrail.operators.components import connected_components
 from laketrail.sources.tables import read_table
@@ -191,6 +192,7 @@ def similar_documents(
     takes the class of its copies; if none has an id, its class is null. Up to
     ``broadcast_rows`` candidate texts are broadcast to the documents, beyond that both are shuffled.
     """
+    bound_text_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "similar")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     bands, rows = choose_bands(threshold)

@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
 
@@ -271,6 +272,7 @@ def pack_documents(docs: DataFrame, tokenizer_spec: str, capacity: int = 2048, s
     separator; repeated rows and null ids are placed like any others; no rows give no rows.
     """
     spark = docs.sparkSession
+    bound_text_batches(spark)
     staging = Staging(spark, "packing")
     pieces = staging.store(tokenized_pieces(docs, tokenizer_spec, capacity, separator), "pieces")
     per_task = staging.store(pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n")), "counts")

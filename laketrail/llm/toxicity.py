@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.llm.words import Words, chunks
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
@@ -152,6 +153,7 @@ def fit_toxicity(
     class prior is the toxic share of all labelled documents. Without a toxic label, every
     document scores near 0.
     """
+    bound_text_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "toxicity")
     marks = docs.select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id", "left")
     total, labelled, toxic = marks.agg(
@@ -187,6 +189,7 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 from 0.5) for every row of ``docs`` (doc_id, text)."""
+    bound_text_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.llm.store import open_store
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
@@ -76,6 +77,7 @@ def write_archives(
     A task writes files under names of its own attempt, and only a finished task's files enter
     the index, so lost or repeated tasks leave at most files that nothing refers to.
     """
+    bound_text_batches(records.sparkSession)
     records = records.select(
         F.col("record_id").cast("long").alias("record_id"),
         F.col("url").cast("string").alias("url"),

@@ -17,18 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from laketrail.llm.batches import bound_text_batches
 from laketrail.llm.words import RunningHash, Words, chunks, mix
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
 
 SPAN_WORDS = 25
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\s*\n\s*|(?<=[。！？])")
+# Where a sentence may end: punctuation before white space, a line break, or a full-width mark.
+# Each run of punctuation is tried once, so that texts of nothing else take no longer.
+_BREAK = re.compile(r"(?<![^\w\s])[^\w\s]++\s+|\n\s*|(?<=[。！？])")
+_ENDS = re.compile(r"[.!?\n]|^$")
 _LAST = (1 << 63) - 1  # the place of documents without an id
 
 
 def sentences(text: str) -> list[str]:
     """The text cut after each sentence; joined again they are the text."""
-    cuts = [m.end() for m in _SENTENCE_END.finditer(text)]
+    cuts = [m.end() for m in _BREAK.finditer(text) if _ENDS.search(m[0])]
     edges = [0, *(c for c in cuts if 0 < c < len(text)), len(text)]
     return [text[a:b] for a, b in zip(edges, edges[1:])]
 
@@ -73,6 +77,7 @@ def dedupe_spans(docs: DataFrame) -> DataFrame:
     empty, a null text stays null. Rows that repeat a document id count as one document, and
     documents without an id come last.
     """
+    bound_text_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "spans")
     docs = docs.drop("sentences_removed").withColumn("text", F.col("text").cast("string"))
     found = staging.store(_span_table(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST))), "spans")

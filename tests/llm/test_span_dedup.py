@@ -67,5 +67,6 @@ def test_unusual_rows(spark):
 
 
 def test_sentences_join_to_the_text():
-    for text in ["", "a", "A. B!  C?\n\n D", "。一。二！", "\n\n", " . . ", "e.g. x 3.5 y"]:
+    for text in ["", "a", "A. B!  C?\n\n D", "。一。二！", "\n\n", " . . ", "e.g. x 3.5 y", "!" * 300_000, " " * 300_000]:
         assert "".join(sentences(text)) == text
+    assert sentences('One. "Two!" three, four?** Five\nsix') == ['One. ', '"Two!" ', "three, four?** ", "Five\n", "six"]

@@ -42,10 +42,15 @@ class MTree:
         self.vectors = distinct
         norms = (distinct.astype(float) ** 2).sum(axis=1)
         self.top = float(norms.max())
-        self._points = np.hstack([distinct.astype(float), np.sqrt(self.top - norms)[:, None]])
+        self._points = self._with_height()
         self.pages: list[dict] = []
         self.root = self._build(np.arange(len(distinct)), int(norms.argmax()))
 
+    def _with_height(self) -> np.ndarray:
+        """The vectors with the component that makes near ones those of large inner product."""
+        norms = (self.vectors.astype(float) ** 2).sum(axis=1)
+        return np.hstack([self.vectors.astype(float), np.sqrt(np.maximum(0.0, self.top - norms))[:, None]])
+
     def _build(self, members: np.ndarray, routing: int) -> int:
         """Add the page of ``members`` around the vector ``routing``, and those below it."""
         to_parent = np.linalg.norm(self._points[members] - self._points[routing], axis=1)
@@ -119,10 +124,36 @@ class MTree:
                 limit = math.sqrt(max(0.0, length + self.top - 2 * best[0][0])) + margin
         return sorted(((s, -i) for s, i in best), key=lambda x: (-x[0], x[1]))
 
-    def to_row(self) -> tuple[bytes, ...]:
-        import pickle
+    def to_row(self) -> dict:
+        """The tree as a row of the stored index (columns ``_TREE``)."""
+        pages = [{k: v.tolist() for k, v in page.items()} for page in self.pages]
+        return {
+            "dim": self.vectors.shape[1], "top": self.top, "vectors": self.vectors.ravel(),
+            "ids": [i.tolist() for i in self.ids], "pages": pages,
+        }
 
-        return (pickle.dumps(self, protocol=5),)
+    @classmethod
+    def from_row(cls, row: dict) -> MTree:
+        tree = cls.__new__(cls)
+        tree.vectors = np.array(row["vectors"], dtype="int64").reshape(-1, row["dim"])
+        tree.ids, tree.top, tree.root = [np.array(i) for i in row["ids"]], row["top"], 0
+        tree._points = tree._with_height()
+        tree.pages = [{k: np.array(v) for k, v in page.items() if v is not None} for page in row["pages"]]
+        return tree
+
+
+# One row per tree. A page lists its entries (rows of ``vectors``) with their distances to the
+# page's routing vector; an inner page also has each entry's child page and covering radius.
+_TREE = (
+    "dim int, top double, vectors array<long>, ids array<array<long>>, pages array<struct<entries: array<long>, "
+    "to_parent: array<double>, children: array<long>, radius: array<double>>>"
+)
+_PAGE = pa.struct(
+    [("entries", pa.list_(pa.int64())), ("to_parent", pa.list_(pa.float64())), ("children", pa.list_(pa.int64())), ("radius", pa.list_(pa.float64()))]
+)
+_TREE_ARROW = pa.schema(
+    [("dim", pa.int32()), ("top", pa.float64()), ("vectors", pa.list_(pa.int64())), ("ids", pa.list_(pa.list_(pa.int64()))), ("pages", pa.list_(_PAGE))]
+)
 
 
 def whole_number_vectors(table: DataFrame, scale: int = 1024) -> DataFrame:
@@ -141,7 +172,7 @@ def _matrix(column) -> np.ndarray:
 
 
 def build_trees(vectors: DataFrame, keep: int) -> DataFrame:
-    """One row per M-tree (dimension and pages) over at most TREE_ROWS vectors of a partition."""
+    """One row per M-tree (columns ``_TREE``) over at most TREE_ROWS vectors of a partition."""
 
     def build(batches):
         held: dict[int, list] = {}
@@ -149,7 +180,7 @@ def build_trees(vectors: DataFrame, keep: int) -> DataFrame:
         def tree(dim):
             parts = held.pop(dim)
             made = MTree(np.concatenate([v for _, v in parts]), np.concatenate([i for i, _ in parts]), keep)
-            return pa.RecordBatch.from_arrays([pa.array([dim], pa.int32()), pa.array(made.to_row(), pa.binary())], ["dim", "tree"])
+            return pa.RecordBatch.from_pylist([made.to_row()], _TREE_ARROW)
 
         for batch in batches:
             dims = np.diff(batch["vector"].offsets.to_numpy())
@@ -163,7 +194,7 @@ def build_trees(vectors: DataFrame, keep: int) -> DataFrame:
         for dim in list(held):
             yield tree(dim)
 
-    return vectors.mapInArrow(build, "dim int, tree binary")
+    return vectors.mapInArrow(build, _TREE)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -173,8 +204,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     dimension except those of its own id; ties go to the smaller vec_id. Fewer candidates give
     fewer rows. Queries are sent to the trees in blocks of bounded size.
     """
-    import pickle
-
     spark = vectors.sparkSession
     staging = Staging(spark, "vectors")
     trees = staging.store(build_trees(vectors, k + 1), "trees")
@@ -188,12 +217,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
         def search(batches, shared=shared):
             for batch in batches:
-                for dim, data in zip(batch["dim"].to_pylist(), batch["tree"].to_pylist()):
-                    tree = pickle.loads(data)
+                for row in batch.to_pylist():
+                    tree = MTree.from_row(row)
                     rows = [
                         (query_id, i, score)
                         for query_id, query in shared.value
-                        if len(query) == dim
+                        if len(query) == row["dim"]
                         for score, i in tree.search(query, query_id, k)
                     ]
                     columns = zip(*rows) if rows else ((), (), ())

@@ -26,7 +26,7 @@ from laketrail.staging import Staging
 
 MIN_CHARS = 20
 BLOCKS = 2
-_CHUNK_CHARS = 1_000_000
+_CHUNK_CHARS = 250_000
 _LAST = (1 << 63) - 1  # the place of documents without an id
 
 

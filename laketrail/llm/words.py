@@ -45,7 +45,7 @@ class RunningHash:
     """
 
     def __init__(self, values: np.ndarray):
-        bits = max(20, (len(values) + 2).bit_length())
+        bits = max(18, (len(values) + 2).bit_length())
         self._down = _powers(_INVERSE, bits)
         self.sums = np.zeros(len(values) + 1, dtype="uint64")
         np.cumsum(values * _powers(_FACTOR, bits)[: len(values)], out=self.sums[1:])

@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line, exactly or up to one edit.
+"""Remove lines that repeat an earlier line, exactly or up to one changed character or word.
 
 Two lines are within one edit if deleting at most one character from each leaves the same text,
 so lines are joined on hashes of their deletion variants. A line of n characters has n + 1 of
@@ -6,6 +6,13 @@ them; most lines need none: the line is first cut in blocks, and only where all
 equals that of another line does the edit have to be searched for, inside that block. Every
 removal is verified on the two texts.
 
+The same search runs over words in place of characters, and finds lines in which one word was
+changed, added or left out. Case and punctuation do not count there. The word may take up at most
+one in ``WORD_SHARE`` characters of its line, so that the lines still say nearly the same. This is
+a property of each line and not of a pair, so comparing a line with the earliest line that has
+the same variant misses none. Lines of a single word or mostly of punctuation are compared by
+characters only.
+
 Lines are compared without surrounding white space. The earliest line (by document id, then
 position) stays; a line goes if any earlier line is equal or within one edit. Lines shorter
 than ``MIN_CHARS`` stay: they repeat by chance.
@@ -20,24 +27,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from laketrail.llm.batches import bound_text_batches
-from laketrail.llm.words import RunningHash, chunks, mix
+from laketrail.llm.words import RunningHash, Words, chunks, mix
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
 
 MIN_CHARS = 20
+WORD_SHARE = 5
 BLOCKS = 2
 _CHUNK_CHARS = 250_000
 _LAST = (1 << 63) - 1  # the place of documents without an id
 
 
-class Substrings:
-    """Hashes of any part of many lines."""
+class Parts:
+    """Hashes of any part of many lines, each a run of ``length`` values."""
 
-    def __init__(self, lines: list[str]):
-        codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        # Characters are spread first, so that parts of few distinct characters do not collide.
-        self.part = RunningHash(mix(codes.astype("uint64") + np.uint64(1))).part
-        self.length = np.array([len(line) for line in lines], dtype="int64")
+    def __init__(self, values: np.ndarray, length: np.ndarray):
+        self.part = RunningHash(values).part
+        self.length = length
         self.start = np.cumsum(self.length) - self.length
 
     def whole(self) -> np.ndarray:
@@ -54,14 +60,54 @@ class Substrings:
         kept = mix(self.part(s, s + a, s)) + self.part(e - (m - b), e, e - (m - b))
         return mix(kept + mix((m * BLOCKS + block).astype("uint64")))
 
-    def deletions(self, line: int, begin: int, end: int) -> np.ndarray:
-        """Hashes of a line without each one of its characters from ``begin`` to ``end``."""
+    def blocks(self) -> np.ndarray:
+        """A row for each line: its hashes without each block, for both lengths of the other line."""
+        return np.stack([self.without_block(b, shorter) for shorter in (0, 1) for b in range(BLOCKS)], axis=1)
+
+    def places(self, line: int, begin: int, end: int) -> np.ndarray:
+        """Which values of a line, from ``begin`` to ``end``, can be the edited one."""
+        return np.arange(begin, min(end, self.length[line]))
+
+    def deletions(self, line: int, places: np.ndarray) -> np.ndarray:
+        """Hashes of a line without each one of its values at ``places``."""
         s, n = self.start[line], self.length[line]
-        at = np.arange(s + begin, s + min(end, n))
+        at = s + places
         rest = self.part(s, at, s) + self.part(at + 1, s + n, s + 1)
         return mix(rest + np.uint64(n - 1))
 
 
+class Substrings(Parts):
+    """Lines as runs of characters."""
+
+    def __init__(self, lines: list[str]):
+        codes = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+        # Characters are spread first, so that parts of few distinct characters do not collide.
+        super().__init__(mix(codes.astype("uint64") + np.uint64(1)), np.array([len(line) for line in lines], dtype="int64"))
+
+
+class Phrases(Parts):
+    """Lines as runs of words."""
+
+    def __init__(self, lines: list[str]):
+        words = Words(lines)
+        # Mixed once more, so that words of one character differ from the character.
+        super().__init__(mix(words.hashes()), np.diff(words.first))
+        size = words.end - words.start
+        chars = np.array([len(line) for line in lines], dtype="int64")
+        self._small = size * WORD_SHARE <= np.repeat(chars, self.length)
+        total = np.concatenate([[0], np.cumsum(size)])
+        self._wordy = 2 * (total[words.first[1:]] - total[words.first[:-1]]) >= chars
+
+    def compared(self) -> np.ndarray:
+        """Which of ``blocks()`` to compare: the shorter line must have two words, both mostly words."""
+        shorter = np.repeat([0, 1], BLOCKS)
+        return self._wordy[:, None] & (self.length[:, None] - shorter >= 2)
+
+    def places(self, line: int, begin: int, end: int) -> np.ndarray:
+        places = super().places(line, begin, end)
+        return places[self._small[self.start[line] + places]]
+
+
 def _line_hashes(lines: list[str]) -> list[int]:
     return [h for a, b in chunks(lines) for h in Substrings(lines[a:b]).whole().view("int64").tolist()]
 
@@ -71,17 +117,23 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
-    """Every line of at least MIN_CHARS: its place, its hash and its hashes without a block."""
+    """Every line of at least MIN_CHARS: its place, its hash and its hashes without a block.
+
+    The blocks are those of its characters, then those of its words.
+    """
 
     def split(batches):
         def table(places, lines):
-            parts = Substrings(lines)
-            blocks = np.stack([parts.without_block(b, d) for d in (0, 1) for b in range(BLOCKS)], axis=1)
+            parts, phrases = Substrings(lines), Phrases(lines)
+            compared = phrases.compared()
+            compared = np.concatenate([np.ones_like(compared), compared], axis=1)
+            blocks = np.concatenate([parts.blocks(), phrases.blocks()], axis=1)[compared]
+            ends = np.concatenate([[0], np.cumsum(compared.sum(axis=1))]).astype("int32")
             doc, pos = zip(*places)
             return pa.RecordBatch.from_arrays(
                 [
                     pa.array(doc, pa.int64()), pa.array(pos, pa.int32()), _signed(parts.whole()),
-                    pa.ListArray.from_arrays(np.arange(0, blocks.size + 1, 2 * BLOCKS, dtype="int32"), _signed(blocks.ravel())),
+                    pa.ListArray.from_arrays(ends, _signed(blocks)),
                 ],
                 ["doc_id", "pos", "line", "blocks"],
             )
@@ -110,8 +162,8 @@ _PLACE = "struct(doc_id, pos, line)"
 def _variants(texts: DataFrame) -> DataFrame:
     """Deletion variants of the lines in ``texts`` (doc_id, pos, line, text, blocks to search).
 
-    Equal keys mean one edit apart: two ``same`` rows differ in one character, a ``cut`` row
-    has one character more than a ``whole`` row.
+    Equal keys mean one edit apart: two ``same`` rows differ in one character or word, or have
+    the same words; a ``cut`` row has one character or word more than a ``whole`` row.
     """
 
     def emit(batches):
@@ -121,7 +173,8 @@ def _variants(texts: DataFrame) -> DataFrame:
 
     def variants(batch):
         rows = batch.select(["text", "blocks", "line"]).to_pylist()
-        parts = Substrings([r["text"] for r in rows])
+        texts = [r["text"] for r in rows]
+        units = Substrings(texts), Phrases(texts)
         keys, roles, owners = [], [], []
 
         def add(found, role, i):
@@ -129,20 +182,26 @@ def _variants(texts: DataFrame) -> DataFrame:
             roles.append(np.full(len(found), role, dtype="int32"))
             owners.append(np.full(len(found), i))
 
-        whole = parts.whole()
+        wholes = [parts.whole() for parts in units]
+        lines = wholes[0].view("int64")
         for i, r in enumerate(rows):
-            if whole[i : i + 1].view("int64")[0] != r["line"]:
+            if lines[i] != r["line"]:
                 continue  # another document with the same id
-            add(whole[i : i + 1], 0, i)
+            for unit in sorted({block // (2 * BLOCKS) for block in r["blocks"]}):
+                add(wholes[unit][i : i + 1], 0, i)
+                if unit:
+                    add(mix(wholes[unit][i : i + 1]), 2, i)
             for block in sorted(set(r["blocks"])):
+                unit, block = divmod(block, 2 * BLOCKS)
                 shorter, b = divmod(block, BLOCKS)
-                m = len(r["text"]) - shorter
-                begin, end = m * b // BLOCKS, m * (b + 1) // BLOCKS + shorter
-                found = parts.deletions(i, begin, end)
+                parts = units[unit]
+                m = int(parts.length[i]) - shorter
+                places = parts.places(i, m * b // BLOCKS, m * (b + 1) // BLOCKS + shorter)
+                found = parts.deletions(i, places)
                 if shorter:
                     add(found, 1, i)
                 else:
-                    add(mix(found + np.arange(begin, begin + len(found), dtype="uint64") + np.uint64(1)), 2, i)
+                    add(mix(found + places.astype("uint64") + np.uint64(1)), 2, i)
         if keys:
             owner = pa.array(np.concatenate(owners))
             yield pa.RecordBatch.from_arrays(
@@ -185,12 +244,34 @@ def _near_lines(distinct: DataFrame, docs: DataFrame, staging: Staging, broadcas
         .distinct()
     )
     text = stripped.select("line", "text").dropDuplicates(["line"])
-    verified = (
+    compared = (
         pairs.join(text, "line")
         .join(text.select(F.col("line").alias("earlier"), F.col("text").alias("earlier_text")), "earlier")
-        .where(F.levenshtein("text", "earlier_text", 1) >= 0)
+        .select("line", "text", "earlier_text", (F.levenshtein("text", "earlier_text", 1) >= 0).alias("near"))
     )
-    return verified.select("line").distinct()
+    return compared.mapInArrow(_verified, "line long").distinct()
+
+
+def _word_lists(texts: list[str]) -> list[list[str]]:
+    words, joined = Words(texts), "\0".join(text.lower() for text in texts)
+    found = [joined[a:b] for a, b in zip(words.start.tolist(), words.end.tolist())]
+    return [found[a:b] for a, b in zip(words.first.tolist(), words.first[1:].tolist())]
+
+
+def _one_word_apart(a: list[str], b: list[str]) -> bool:
+    i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    return a[i + 1 :] == b[i + 1 :] or a[i + 1 :] == b[i:] or a[i:] == b[i + 1 :]
+
+
+def _verified(batches):
+    """The lines that are ``near`` already or differ from the earlier text in one word at most."""
+    for batch in batches:
+        texts, earlier = batch["text"].to_pylist(), batch["earlier_text"].to_pylist()
+        near = batch["near"].to_pylist()
+        for a, b in chunks(texts):
+            pairs = zip(near[a:b], _word_lists(texts[a:b]), _word_lists(earlier[a:b]))
+            keep = [known or _one_word_apart(x, y) for known, x, y in pairs]
+            yield batch.select(["line"]).slice(a, b - a).filter(pa.array(keep, pa.bool_()))
 
 
 def _stripped(texts: DataFrame) -> DataFrame:

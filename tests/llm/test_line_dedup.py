@@ -1,6 +1,7 @@
 import random
+import re
 
-from laketrail.llm.line_dedup import MIN_CHARS, dedupe_lines
+from laketrail.llm.line_dedup import MIN_CHARS, WORD_SHARE, dedupe_lines
 
 
 def _distance_within_one(a, b):
@@ -12,10 +13,28 @@ def _distance_within_one(a, b):
     return a[i + 1 :] == b[i + 1 :] or a[i + 1 :] == b[i:] or a[i:] == b[i + 1 :]
 
 
+def _within_one_word(a, b):
+    x, y = (re.findall(r"[^\W_]+", line.lower()) for line in (a, b))
+    if min(len(x), len(y)) < 2 or any(2 * len("".join(words)) < len(line) for words, line in ((x, a), (y, b))):
+        return False
+    if x == y:
+        return True
+
+    def without_one(words, line):
+        return {(i, *words[:i], *words[i + 1 :]) for i, word in enumerate(words) if len(word) * WORD_SHARE <= len(line)}
+
+    less_x, less_y = without_one(x, a), without_one(y, b)
+    return bool(less_x & less_y) or tuple(y) in {v[1:] for v in less_x} or tuple(x) in {v[1:] for v in less_y}
+
+
+def _near(a, b):
+    return _distance_within_one(a, b) or _within_one_word(a, b)
+
+
 def _by_comparing_all(rows):
     lines = [(d, p, x.strip()) for d, t in sorted(rows) for p, x in enumerate((t or "").split("\n"))]
     long = [x for x in lines if len(x[2]) >= MIN_CHARS]
-    gone = {(d, p) for i, (d, p, x) in enumerate(long) if any(_distance_within_one(x, y) for _, _, y in long[:i])}
+    gone = {(d, p) for i, (d, p, x) in enumerate(long) if any(_near(x, y) for _, _, y in long[:i])}
     return {
         d: None if t is None else "\n".join(x for p, x in enumerate(t.split("\n")) if (d, p) not in gone) for d, t in rows
     }
@@ -64,3 +83,41 @@ def test_unusual_rows(spark):
         key=str,
     )
     assert dedupe_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_with_one_changed_word_repeat(spark):
+    line = "The harbour office opens at nine and closes at noon on every day of the week"
+    texts = [
+        line,
+        line.replace("noon", "midnight"),
+        line.replace("closes at", "closes again at"),
+        line.replace("every ", ""),
+        line.replace("office opens", "office. Opens").replace("nine", "seven"),
+        line.replace("nine", "seven").replace("noon", "midnight"),
+        "Internationalisation matters here",
+        "Misunderstanding matters here",
+        "-------------------- a b",
+        "==================== a b",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lines_removed for r in dedupe_lines(docs).collect()}
+    # Document 5 differs from the first line in two words, but from documents 1 and 4 in one.
+    assert got == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 0, 7: 0, 8: 0, 9: 0}
+
+
+def test_equals_comparing_all_lines_with_changed_words(spark):
+    rng = random.Random(2)
+    words = ["red", "stone", "on", "a", "river", "bank", "Bridge,", "under", "marvellous", "sky."]
+    base = [rng.choices(words, k=rng.randint(2, 12)) for _ in range(40)]
+    rows = []
+    for d in range(150):
+        text = []
+        for _ in range(rng.randint(0, 5)):
+            line = list(rng.choice(base))
+            for _ in range(rng.choice([0, 1, 1, 2])):
+                i = rng.randrange(len(line))
+                line[i : i + rng.choice([0, 1, 1])] = rng.choices(words, k=rng.choice([0, 1, 1])) if len(line) > 2 else [line[i]]
+            text.append(" ".join(line))
+        rows.append((d, "\n".join(text)))
+    got = {r.doc_id: r.text for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == _by_comparing_all(rows)

@@ -15,7 +15,8 @@ characters only.
 
 Lines are compared without surrounding white space. The earliest line (by document id, then
 position) stays; a line goes if any earlier line is equal or within one edit. Lines shorter
-than ``MIN_CHARS`` stay: they repeat by chance.
+than ``MIN_CHARS`` go only if they are equal to an earlier one, since one edit can make another
+word or number of them. Empty lines stay.
 """
 
 from __future__ import annotations
@@ -117,16 +118,16 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
-    """Every line of at least MIN_CHARS: its place, its hash and its hashes without a block.
+    """Every line that is not empty: its place, its hash and its hashes without a block.
 
-    The blocks are those of its characters, then those of its words.
+    The blocks are those of its characters, then those of its words; short lines have none.
     """
 
     def split(batches):
         def table(places, lines):
             parts, phrases = Substrings(lines), Phrases(lines)
             compared = phrases.compared()
-            compared = np.concatenate([np.ones_like(compared), compared], axis=1)
+            compared = np.concatenate([np.ones_like(compared), compared], axis=1) & (parts.length >= MIN_CHARS)[:, None]
             blocks = np.concatenate([parts.blocks(), phrases.blocks()], axis=1)[compared]
             ends = np.concatenate([[0], np.cumsum(compared.sum(axis=1))]).astype("int32")
             doc, pos = zip(*places)
@@ -143,7 +144,7 @@ def _line_table(docs: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 for pos, line in enumerate((text or "").split("\n")):
                     line = line.strip()
-                    if len(line) >= MIN_CHARS:
+                    if line:
                         places.append((doc_id, pos))
                         lines.append(line)
                         held += len(line)
@@ -216,8 +217,9 @@ def _near_lines(distinct: DataFrame, docs: DataFrame, staging: Staging, broadcas
     """Hashes of the distinct lines that have an earlier line within one edit."""
     keyed = distinct.select("doc_id", "pos", "line", F.posexplode("blocks").alias("block", "key"))
     shared = staging.store(keyed.groupBy("key").count().where("count > 1").select("key"), "shared")
+    few = shared.count() <= broadcast_rows
     candidates = staging.store(
-        keyed.join(shared, "key").groupBy("line", "doc_id", "pos").agg(F.collect_set("block").alias("blocks")), "candidates"
+        keyed.join(F.broadcast(shared) if few else shared, "key").groupBy("line", "doc_id", "pos").agg(F.collect_set("block").alias("blocks")), "candidates"
     )
     # The texts of the candidates are read from their first occurrence. They are few, so their
     # places are sent to the documents; if not, both sides are shuffled.
@@ -290,7 +292,8 @@ def dedupe_lines(docs: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
 
     Every row stays, with its other columns; a text whose lines all repeat earlier ones becomes
     empty, a null text stays null. Rows that repeat a document id count as one document, and
-    documents without an id come last. Up to ``broadcast_rows`` candidate lines are broadcast.
+    documents without an id come last. Up to ``broadcast_rows`` candidate lines,
+    and hashes that lines share, are broadcast.
     """
     bound_text_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "lines")

@@ -28,13 +28,13 @@ def _within_one_word(a, b):
 
 
 def _near(a, b):
-    return _distance_within_one(a, b) or _within_one_word(a, b)
+    return a == b or min(len(a), len(b)) >= MIN_CHARS and (_distance_within_one(a, b) or _within_one_word(a, b))
 
 
 def _by_comparing_all(rows):
     lines = [(d, p, x.strip()) for d, t in sorted(rows) for p, x in enumerate((t or "").split("\n"))]
-    long = [x for x in lines if len(x[2]) >= MIN_CHARS]
-    gone = {(d, p) for i, (d, p, x) in enumerate(long) if any(_near(x, y) for _, _, y in long[:i])}
+    filled = [x for x in lines if x[2]]
+    gone = {(d, p) for i, (d, p, x) in enumerate(filled) if any(_near(x, y) for _, _, y in filled[:i])}
     return {
         d: None if t is None else "\n".join(x for p, x in enumerate(t.split("\n")) if (d, p) not in gone) for d, t in rows
     }
@@ -77,7 +77,7 @@ def test_unusual_rows(spark):
     found = sorted(((r.doc_id, r.text, r.lines_removed) for r in got.collect()), key=str)
     assert found == sorted(
         [
-            (1, f"{line}!", 0), (1, f"{line}!", 0), (2, "short\nshort", 1), (None, "", 1), (None, "new and only here, truly", 1),
+            (1, f"{line}!", 0), (1, f"{line}!", 0), (2, "short", 2), (None, "", 1), (None, "new and only here, truly", 1),
             (5, "", 0), (6, None, 0), (7, "x" * 70_000, 0), (8, "", 1), (9, "\n\n\n", 0),
         ],
         key=str,
@@ -121,3 +121,9 @@ def test_equals_comparing_all_lines_with_changed_words(spark):
         rows.append((d, "\n".join(text)))
     got = {r.doc_id: r.text for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == _by_comparing_all(rows)
+
+
+def test_short_lines_go_only_if_equal(spark):
+    docs = spark.createDataFrame([(1, "Read more\n\nPage 1"), (2, " Read more\n\nPage 2\n}"), (3, "Read more")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.lines_removed) for r in dedupe_lines(docs).collect()}
+    assert got == {1: ("Read more\n\nPage 1", 0), 2: ("\nPage 2\n}", 1), 3: ("", 1)}

@@ -143,11 +143,11 @@ def extract_text(html: str | None) -> str:
             total += len(lines[i][0])
             for section in lines[i][3]:
                 held[section] = held.get(section, 0) + len(lines[i][0])
-    # The innermost section with nearly all content text, or the article or main around it.
+    # The article or main around nearly all content text, or else the innermost section with all of it.
     root = max((s for s, n in held.items() if n >= 0.9 * total), default=0)
     path = next((line[3] for line in lines if root in line[3]), (0,))
     around = [s for s in path[: path.index(root) + 1] if parser.names[s] in ("article", "main")] if root in path else []
-    root = around[-1] if around else root
+    root = around[-1] if around else max((s for s, n in held.items() if n == total), default=0)
     return "\n".join(lines[i][0] for i in own if root in lines[i][3])
 
 

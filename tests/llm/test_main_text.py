@@ -45,3 +45,11 @@ def test_table_of_pages(spark):
     assert got.columns == ["page_id", "url", "text", "n_chars"]
     assert sorted(map(tuple, got.collect()), key=str) == [(1, "u", "größe", 5), (1, "u", "größe", 5), (None, None, "", 0)]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_short_part_beside_the_long_one_stays():
+    long = [f"Paragraph {i} tells at some length how the old mill by the river was built and who worked there." for i in range(12)]
+    intro = "The mill by the river turns two hundred years old this summer."
+    body = "".join(f"<p>{p}</p>" for p in long)
+    page = f"<body><div class='nav'><a>Home</a></div><div id='page'><div><p>{intro}</p></div><div>{body}</div></div></body>"
+    assert extract_text(page).split("\n") == [intro, *long]

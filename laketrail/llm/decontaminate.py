@@ -33,9 +33,10 @@ _FOUND = "doc_id long, item_id long, score double, begin_word long, end_word lon
 
 
 class Seeds:
-    """Sorted seed hashes with the item and place each comes from."""
+    """Sorted seed hashes with the item and place each comes from, and the ``sizes`` of the n-grams."""
 
-    def __init__(self, hashes: np.ndarray, item: np.ndarray, place: np.ndarray):
+    def __init__(self, hashes: np.ndarray, item: np.ndarray, place: np.ndarray, sizes: list[int]):
+        self.sizes = sizes
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.item, self.place = hashes[order], item[order], place[order]
         # A small table by leading bits turns almost all other n-grams away at once.
@@ -76,7 +77,7 @@ def _scan(docs: DataFrame, seeds: Seeds, work, ddl: str) -> DataFrame:
             for begin, end in chunks(texts):
                 words = Words(texts[begin:end])
                 hashes = words.hashes()
-                grams, at = runs(hashes, words.first, SEED_WORDS)
+                grams, at = map(np.concatenate, zip(*(runs(hashes, words.first, n) for n in shared.value.sizes)))
                 gram, seed = shared.value.hits(grams)
                 if len(gram):
                     yield from work(ids[begin:end], words, hashes, at[gram], seed)
@@ -102,18 +103,24 @@ def _frequencies(docs: DataFrame, seeds: Seeds) -> np.ndarray:
 def _find_slice(docs: DataFrame, items: list, threshold: float) -> DataFrame | None:
     words = Words([r["text"] for r in items])
     hashes = words.hashes()
-    grams, at = runs(hashes, words.first, SEED_WORDS)
-    item = np.searchsorted(words.first, at, side="right") - 1
-    long = np.diff(words.first)[item] >= MIN_WORDS
-    if not long.any():
+    # An item too short for a seed is one itself.
+    size = np.minimum(np.diff(words.first), SEED_WORDS)
+    sizes = np.unique(size[size > 0]).tolist()
+    if not sizes:
         return None
-    every = Seeds(grams[long], item[long], (at - words.first[item])[long])
+    parts = []
+    for n in sizes:
+        grams, at = runs(hashes, words.first, n)
+        item = np.searchsorted(words.first, at, side="right") - 1
+        own = size[item] == n
+        parts.append((grams[own], item[own], (at - words.first[item])[own]))
+    every = Seeds(*map(np.concatenate, zip(*parts)), sizes)
     frequency = _frequencies(docs, every)
     order = np.lexsort((every.place, frequency, every.place // STRETCH, every.item))
     stretch = np.stack([every.item[order], every.place[order] // STRETCH])
     first = np.concatenate([[True], (stretch[:, 1:] != stretch[:, :-1]).any(axis=0)])
     chosen = order[first]
-    seeds = Seeds(every.hashes[chosen], every.item[chosen], every.place[chosen])
+    seeds = Seeds(every.hashes[chosen], every.item[chosen], every.place[chosen], sizes)
     benchmark = docs.sparkSession.sparkContext.broadcast(
         ([r["item_id"] for r in items], [hashes[a:b] for a, b in zip(words.first, words.first[1:])])
     )
@@ -128,7 +135,10 @@ def _find_slice(docs: DataFrame, items: list, threshold: float) -> DataFrame | N
         last = None
         for d, i, begin in zip(doc[order].tolist(), item[order].tolist(), (at - place)[order].tolist()):
             wanted = item_words[i]
-            n, least = len(wanted), threshold * len(wanted)
+            n = len(wanted)
+            least = threshold * n if n >= MIN_WORDS else n
+            if (d, i) in found and found[d, i][0] == 1:
+                continue
             # Room for added words; hits inside the passage just searched add nothing.
             if last and last[:2] == (d, i) and begin <= last[2]:
                 continue
@@ -155,8 +165,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
     """One row for each document of ``docs`` (doc_id, text) and item of ``benchmark`` (item_id,
     text) it contains: the score (1 for an unchanged copy) and the words of the best passage.
 
-    An item counts as contained from an alignment score of ``threshold`` times its words. Items
-    of fewer than ``MIN_WORDS`` words occur by chance and are not searched. Null texts contain
+    An item counts as contained from an alignment score of ``threshold`` times its words. Parts
+    of items of fewer than ``MIN_WORDS`` words occur by chance, so only an unchanged copy of the
+    whole item counts for them. Null texts contain
     nothing; every row of a repeated document or item is treated as its own.
     """
     spark = docs.sparkSession

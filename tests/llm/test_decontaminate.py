@@ -68,6 +68,21 @@ def test_slices_and_unusual_rows(spark, monkeypatch):
     docs = spark.createDataFrame([(*d, "clash") for d in docs], "doc_id long, text string, score string")
     items = spark.createDataFrame(items, "item_id long, text string")
     got = sorted(((r.doc_id, r.item_id, r.score) for r in find_benchmark_items(docs, items).collect()), key=str)
-    want = [(d, i, s) for d in (1, 1, None, 5) for i, s in ((1, 1.0), (None, 0.9))]
+    want = [(d, i, s) for d in (1, 1, None, 5) for i, s in ((1, 1.0), (None, 0.9))] + [(4, 4, 1.0)]
     assert got == sorted(want, key=str)
     assert find_benchmark_items(docs.limit(0), items).count() == find_benchmark_items(docs, items.limit(0)).count() == 0
+
+
+def test_short_items_count_only_if_unchanged(spark):
+    items = [(1, "Who painted the ceiling?"), (2, "Name seven rivers"), (3, "Boiling point"), (4, "Photosynthesis"), (5, "?")]
+    docs = [
+        (1, "Quiz night: who painted the ceiling? Nobody knew."),
+        (2, "Who painted the old ceiling? Who painted the wall? Name six rivers."),
+        (3, "The boiling point of water. Now name seven rivers and name seven rivers."),
+        (4, "photosynthesis"),
+        (5, "The point of boiling water?"),
+    ]
+    got = find_benchmark_items(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 1.0, 2, 6), (3, 2, 1.0, 6, 9), (3, 3, 1.0, 1, 3), (4, 4, 1.0, 0, 1)]

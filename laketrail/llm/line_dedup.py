@@ -110,7 +110,7 @@ class Phrases(Parts):
 
 
 def _line_hashes(lines: list[str]) -> list[int]:
-    return [h for a, b in chunks(lines) for h in Substrings(lines[a:b]).whole().view("int64").tolist()]
+    return [h for a, b in chunks(lines, _CHUNK_CHARS) for h in Substrings(lines[a:b]).whole().view("int64").tolist()]
 
 
 def _signed(hashes: np.ndarray) -> pa.Array:
@@ -169,7 +169,7 @@ def _variants(texts: DataFrame) -> DataFrame:
 
     def emit(batches):
         for batch in batches:
-            for a, b in chunks(batch["text"].to_pylist()):
+            for a, b in chunks(batch["text"].to_pylist(), _CHUNK_CHARS):
                 yield from variants(batch.slice(a, b - a))
 
     def variants(batch):
@@ -270,7 +270,7 @@ def _verified(batches):
     for batch in batches:
         texts, earlier = batch["text"].to_pylist(), batch["earlier_text"].to_pylist()
         near = batch["near"].to_pylist()
-        for a, b in chunks(texts):
+        for a, b in chunks(texts, _CHUNK_CHARS):
             pairs = zip(near[a:b], _word_lists(texts[a:b]), _word_lists(earlier[a:b]))
             keep = [known or _one_word_apart(x, y) for known, x, y in pairs]
             yield batch.select(["line"]).slice(a, b - a).filter(pa.array(keep, pa.bool_()))

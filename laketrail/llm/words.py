@@ -115,12 +115,12 @@ class Words:
         return mix(h)
 
 
-def chunks(texts: list[str | None]):
-    """Index ranges of ``texts`` whose lengths add up to about a million characters each."""
+def chunks(texts: list[str | None], size: int = _CHUNK_CHARS):
+    """Index ranges of ``texts`` whose lengths add up to about ``size`` characters each."""
     begin = total = 0
     for i, text in enumerate(texts):
         total += len(text or "")
-        if total >= _CHUNK_CHARS:
+        if total >= size:
             yield begin, i + 1
             begin, total = i + 1, 0
     if begin < len(texts):

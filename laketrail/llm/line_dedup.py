@@ -36,7 +36,8 @@ MIN_CHARS = 20
 WORD_SHARE = 5
 BLOCKS = 2
 _CHUNK_CHARS = 250_000
-_LAST = (1 << 63) - 1  # the place of documents without an id
+# The place of a document: its id, or a number beyond all ids that follows from its text.
+_PLACE_OF_DOCUMENT = "coalesce(doc_id, (xxhash64(text) & 4611686018427387903) | 4611686018427387904)"
 
 
 class Parts:
@@ -224,9 +225,7 @@ def _near_lines(distinct: DataFrame, docs: DataFrame, staging: Staging, broadcas
     # The texts of the candidates are read from their first occurrence. They are few, so their
     # places are sent to the documents; if not, both sides are shuffled.
     small = candidates.count() <= broadcast_rows
-    lines = docs.select(
-        F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), F.posexplode(F.split("text", "\n", -1)).alias("pos", "text")
-    )
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "text"))
     texts = staging.store(lines.join(F.broadcast(candidates) if small else candidates, ["doc_id", "pos"]), "texts")
     stripped = _stripped(texts)
     variants = staging.store(_variants(stripped), "variants")
@@ -291,21 +290,22 @@ def dedupe_lines(docs: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
     """``docs`` (doc_id, text, ...) without repeated lines, plus ``lines_removed``.
 
     Every row stays, with its other columns; a text whose lines all repeat earlier ones becomes
-    empty, a null text stays null. Rows that repeat a document id count as one document, and
-    documents without an id come last. Up to ``broadcast_rows`` candidate lines,
+    empty, a null text stays null, and no rows give no rows. Rows that repeat a document id count as
+    one document; documents without an id come last, equal ones counting as one. Up to ``broadcast_rows`` candidate lines,
     and hashes that lines share, are broadcast.
     """
     bound_text_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "lines")
     docs = docs.drop("lines_removed").withColumn("text", F.col("text").cast("string"))
-    lines = staging.store(_line_table(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(_LAST))), "lines")
+    placed = docs.select(F.expr(_PLACE_OF_DOCUMENT).alias("doc_id"), "text")
+    lines = staging.store(_line_table(placed), "lines")
     distinct = staging.store(
         lines.groupBy("line")
         .agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.first("blocks").alias("blocks"), F.count(F.lit(1)).alias("n"))
         .select("line", "first.*", "blocks", "n"),
         "distinct",
     )
-    near = _near_lines(distinct, docs, staging, broadcast_rows)
+    near = _near_lines(distinct, placed, staging, broadcast_rows)
     touched = staging.store(
         distinct.join(near.withColumn("near", F.lit(True)), "line", "left")
         .where("n > 1 or near")
@@ -319,7 +319,7 @@ def dedupe_lines(docs: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
         "removed",
     )
     staging.discard("lines", "distinct", "shared", "candidates", "texts", "variants", "met", "touched")
-    joined = docs.withColumn("__id", F.coalesce("doc_id", F.lit(_LAST))).join(
+    joined = docs.withColumn("__id", F.expr(_PLACE_OF_DOCUMENT)).join(
         removed.withColumnRenamed("doc_id", "__id"), "__id", "left"
     )
     kept = docs.columns

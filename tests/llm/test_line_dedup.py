@@ -127,3 +127,10 @@ def test_short_lines_go_only_if_equal(spark):
     docs = spark.createDataFrame([(1, "Read more\n\nPage 1"), (2, " Read more\n\nPage 2\n}"), (3, "Read more")], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.lines_removed) for r in dedupe_lines(docs).collect()}
     assert got == {1: ("Read more\n\nPage 1", 0), 2: ("\nPage 2\n}", 1), 3: ("", 1)}
+
+
+def test_documents_without_an_id_repeat_each_other_too(spark):
+    line = "this line stands in two documents without an id"
+    docs = spark.createDataFrame([(None, f"first\n{line}"), (None, f"second\n{line}"), (None, None)], "doc_id long, text string")
+    texts = sorted(r.text for r in dedupe_lines(docs).collect() if r.text)
+    assert [t.split("\n")[0] for t in texts] == ["first", "second"] and sum(line in t for t in texts) == 1

@@ -38,9 +38,10 @@ LEAST_DISTINCT_PERCENT = 65
 MOST_CAPITALS_PERCENT = 5
 _SYMBOLS = b"#$%&*|"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
-# Bytes of distinct text in one trie, and sampled texts for each range.
+# Bytes of distinct text in one trie, bytes of text in a range, and sampled texts for each range.
 _TRIE_BYTES = 16_000_000
-_SAMPLES = 8
+_RANGE_BYTES = 128_000_000
+_SAMPLES = 4
 _NO_ID = (1 << 63) - 1
 
 
@@ -208,9 +209,9 @@ def _shortest_prefixes(batches):
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["prefix"])
 
 
-def range_prefixes(texts: DataFrame, ranges: int) -> list[bytes]:
-    """Up to ``ranges`` - 1 prefixes that cut ``texts`` (a binary column text) in even ranges."""
-    share = min(1.0, _SAMPLES * ranges / max(texts.count(), 1))
+def range_prefixes(texts: DataFrame, rows: int, ranges: int) -> list[bytes]:
+    """Up to ``ranges`` - 1 prefixes that cut ``texts`` (``rows`` of a binary column text) in even ranges."""
+    share = min(1.0, _SAMPLES * ranges / max(rows, 1))
     ordered = texts.sample(share, seed=1).repartitionByRange(min(ranges, 64), "text").sortWithinPartitions("text")
     found = sorted(r.prefix for r in ordered.mapInArrow(_shortest_prefixes, "prefix binary").collect())
     return sorted(set(found[len(found) * i // ranges] for i in range(1, ranges))) if found else []
@@ -221,17 +222,18 @@ def filter_masks(docs: DataFrame, ranges: int | None = None) -> DataFrame:
 
     A null text counts as empty and a null part as the empty string. Rows without an id come after
     all others; rows that share an id don't repeat each other. ``ranges`` of texts are compared in
-    tasks of their own, by default as many as the session's shuffle partitions.
+    tasks of their own, by default one for every 128 MB and at least the session's shuffle partitions.
     """
     spark = docs.sparkSession
     bound_text_batches(spark)
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("part").cast("string"), F.lit("")).alias("part"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
     )
-    cuts = spark.sparkContext.broadcast(range_prefixes(rows.select("text"), ranges))
+    count, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    ranges = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // _RANGE_BYTES))
+    cuts = spark.sparkContext.broadcast(range_prefixes(rows.select("text"), count, ranges))
     settled = rows.mapInArrow(
         lambda batches: _settle_in_task(batches, cuts.value), "doc_id long, part string, mask int, text binary, range int"
     )

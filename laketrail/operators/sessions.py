@@ -10,7 +10,7 @@ aggregate has a partial step, so a session spanning buckets is combined after th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -103,3 +103,21 @@ def sessions(events: DataFrame, user: str = "user_id", ts: str = "ts", flag: str
         F.sum("__n").alias("events"),
         F.max("__flag").alias("purchased"),
     ).drop("__session")
+
+
+def merge_sessions(pieces: DataFrame, extra: list[Column], user: str = "user_id", gap_seconds: int = 1800) -> DataFrame:
+    """Join sessions of a user that overlap or lie within the gap of each other.
+
+    ``pieces`` are rows as ``sessions`` gives them, from different sets of events; ``extra`` are
+    further aggregates over the pieces of each result.
+    """
+    by_user = Window.partitionBy(user).orderBy("session_start", "session_end")
+    before = F.max("session_end").over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    starts_new = before.isNull() | (F.col("session_start") - before > gap_seconds)
+    numbered = pieces.withColumn("__new", starts_new.cast("int")).withColumn(
+        "__session", F.sum("__new").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return numbered.groupBy(user, "__session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"), F.max("purchased").alias("purchased"), *extra,
+    ).drop("__session")

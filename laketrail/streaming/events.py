@@ -104,7 +104,7 @@ def windowed_event_counts_stream(
 _EVENT = ["user", "event", "landed_at"]
 
 
-def _store_new_rows(batch: DataFrame, batch_id: int, sink_path: str, schema: str, day: Column) -> DataFrame:
+def store_new_rows(batch: DataFrame, batch_id: int, sink_path: str, schema: str, day: Column) -> DataFrame:
     """Store the rows of a micro-batch that no earlier one stored, by ``day``, and return them as
     stored. Equal rows have the same day, so only the days in the batch are looked at; a
     replayed batch replaces its own folder."""
@@ -137,7 +137,7 @@ def dedupe_event_stream(
     stream = read_event_stream(spark, source, max_files_per_trigger)
 
     def keep_new(batch: DataFrame, batch_id: int) -> None:
-        _store_new_rows(batch.select(*_EVENT), batch_id, sink_path, schemas.APP_EVENTS, F.to_date("landed_at"))
+        store_new_rows(batch.select(*_EVENT), batch_id, sink_path, schemas.APP_EVENTS, F.to_date("landed_at"))
 
     run_available(stream.writeStream.foreachBatch(keep_new), checkpoint)
 
@@ -173,7 +173,7 @@ def purchase_revenue_stream(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         purchases = batch.select(*_EVENT)
-        new = _store_new_rows(purchases, batch_id, f"{result_path}/purchases", schemas.APP_EVENTS, F.to_date("landed_at"))
+        new = store_new_rows(purchases, batch_id, f"{result_path}/purchases", schemas.APP_EVENTS, F.to_date("landed_at"))
         totals = new.groupBy(F.col("event.product_id").alias("product_id")).agg(
             F.count(F.lit(1)).alias("purchases"),
             F.sum("event.quantity").alias("units"),
@@ -214,7 +214,7 @@ def event_lake_job(spark: SparkSession, raw_path: str, table_path: str, checkpoi
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        _store_new_rows(batch.select(*flat_event_columns()), batch_id, table_path, FLAT_EVENT, utc_date_of_epoch(F.col("timestamp")))
+        store_new_rows(batch.select(*flat_event_columns()), batch_id, table_path, FLAT_EVENT, utc_date_of_epoch(F.col("timestamp")))
 
     run_available(reader.json(raw_path).writeStream.foreachBatch(add), checkpoint)
     stored = stored_rows(spark, table_path, FLAT_EVENT)

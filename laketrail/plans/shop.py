@@ -118,6 +118,30 @@ def revenue_by_category_and_status(orders: DataFrame, products: DataFrame) -> Da
     )
 
 
+def revenue_subtotals(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """``revenue_by_category_and_status`` with subtotals per category, per status and overall.
+
+    ``level`` names what a row stands for (category_status, category, status or total), so a stored
+    null stays apart from a column that is added up. Orders are read and joined once: the subtotals
+    add up the pairs, of which there are few. The total row is there even without orders.
+    """
+    pairs = by_category(orders, products, "status")
+    sums = [F.sum(c).alias(c) for c in ("n_orders", "sum_quantity", "sum_total")]
+    by_level = pairs.groupingSets([[F.col("category"), F.col("status")], [F.col("category")], [F.col("status")]], "category", "status").agg(
+        F.grouping_id().alias("added_up"), *sums
+    )
+    total = pairs.agg(*sums).select(
+        F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("status"), F.lit(3).cast("long").alias("added_up"),
+        F.coalesce("n_orders", F.lit(0)).alias("n_orders"), "sum_quantity", "sum_total",
+    )
+    levels = F.array(*map(F.lit, ["category_status", "category", "status", "total"]))
+    return by_level.unionByName(total).select(
+        levels[F.col("added_up").cast("int")].alias("level"), "category", "status",
+        F.col("n_orders").cast("long").alias("orders"), F.col("sum_quantity").cast("long").alias("units"),
+        _money(F.col("sum_total")).alias("revenue"),
+    )
+
+
 def category_revenue_share(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's revenue and its share of the revenue of all matched orders.
 
@@ -356,6 +380,11 @@ def revenue_by_category_and_status_query(spark: SparkSession, tables_dir: str) -
     return revenue_by_category_and_status(orders, products)
 
 
+def revenue_subtotals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders, _, products = _shop(spark, tables_dir)
+    return revenue_subtotals(orders, products)
+
+
 def product_sales_ranking_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, _, products = _shop(spark, tables_dir)
     return product_sales_ranking(orders, products)
@@ -541,3 +570,10 @@ SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY simi
        other_product_id, customers, similarity
 FROM s QUALIFY rank <= 10
 """
+
+REVENUE_SUBTOTALS_SQL = """
+SELECT ['category_status', 'category', 'status', 'total'][GROUPING(p.category, o.status) + 1] AS level, p.category, o.status,
+       COUNT(*) AS orders, CAST(SUM(o.quantity) AS BIGINT) AS units, CAST(SUM(o.total) AS DOUBLE) AS revenue
+FROM shop_orders o JOIN products p ON o.product_id = p.id
+GROUP BY GROUPING SETS ((p.category, o.status), (p.category), (o.status), ())
+"""

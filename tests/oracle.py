@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["customers", "products", "shop_orders", "coin_listings", "coin_runs", "coin_run_rows", "listing_responses", "app_events"]
+TABLES = ["customers", "products", "shop_orders", "coin_listings", "coin_runs", "coin_run_rows", "listing_responses", "app_events",
+          "order_changes", "customer_accounts"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

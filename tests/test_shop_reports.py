@@ -21,6 +21,7 @@ CASES = [
     (shop.customer_order_summary_query, shop.CUSTOMER_ORDER_SUMMARY_SQL),
     (shop.price_orders_from_catalog_query, shop.PRICE_ORDERS_FROM_CATALOG_SQL),
     (shop.order_total_query, shop.ORDER_TOTAL_SQL),
+    (shop.revenue_subtotals_query, shop.REVENUE_SUBTOTALS_SQL),
 ]
 
 

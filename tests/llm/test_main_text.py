@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from laketrail.llm.main_text import extract_main_text, extract_text
 
 PARAGRAPHS = ["A long paragraph of running text that goes on for a while. " * 5, "Short one.", "Another &amp; long paragraph&nbsp;here, with <b>bold</b> and <a href='#'>a link</a>. " * 4]
@@ -53,3 +57,32 @@ def test_short_part_beside_the_long_one_stays():
     body = "".join(f"<p>{p}</p>" for p in long)
     page = f"<body><div class='nav'><a>Home</a></div><div id='page'><div><p>{intro}</p></div><div>{body}</div></div></body>"
     assert extract_text(page).split("\n") == [intro, *long]
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div class='layout has-sidebar'><article><h1>Headline</h1>{}</article></div></body>",
+    "<body><article><div class='entry-header'><h1>Headline</h1></div>{}</article></body>",
+    "<body><article><h1>Headline</h1><section id='social-history'>{}</section></article></body>",
+    "<body><article><p class='notice'>Old news.<h1>Headline</h1>{}</article></body>",
+    "<head><title>Site</title><article><h1>Headline</h1>{}</article>",
+    "<body><form id='page'><div class='menu'><a>Home</a></div><article><h1>Headline</h1>{}</article></form></body>",
+    "<body><ul class='nav'><li>Home<li class='ad'>Buy<li>About</ul><div class='main'><h1>Headline</h1>{}</div></body>",
+])
+def test_main_text_is_kept_whole_on_common_pages(page):
+    # Paragraphs without end tags, as many pages have them.
+    assert extract_text(page.format("".join(f"<p>{p}" for p in PARAGRAPHS))) == "\n".join(["Headline", *WANTED])
+
+
+def test_list_items_and_cells_end_at_the_next_one():
+    page = f"<article>{BODY}<ul><li class='ad'>Buy<li>kept<ul><li>inner</ul><li>last</ul><table><tr><td class='ad'>x<td>cell<tr><td>next</table></article>"
+    assert extract_text(page).split("\n")[3:] == ["kept", "inner", "last", "cell", "next"]
+
+
+def test_a_long_advert_does_not_replace_a_short_article():
+    assert extract_text(f"<body><div class='ad'>{'Buy this now. ' * 20}</div><article><h1>News</h1><p>Short.</article>") == "News\nShort."
+
+
+def test_many_unclosed_elements_take_little_time():
+    start = time.monotonic()
+    assert extract_text("<div>" * 16_000 + "<li>x</li><div>" * 8_000).count("x") == 8_000
+    assert time.monotonic() - start < 3

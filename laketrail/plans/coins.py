@@ -89,7 +89,7 @@ def market_cap_ranking(coins: DataFrame) -> DataFrame:
         "symbol",
         "market_cap",
         F.col("cap_rank").cast("int").alias("cap_rank"),
-        (F.col("market_cap") / total).alias("share"),
+        F.try_divide("market_cap", total).alias("share"),
     )
 
 

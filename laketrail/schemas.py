@@ -73,3 +73,10 @@ TEXT_LIMITS = {
 }
 
 SHOP_SCHEMAS = {"customers": CUSTOMERS, "products": PRODUCTS, "orders": ORDERS}
+
+ORDER_CHANGES = (
+    "change_id BIGINT, op STRING, changed_at TIMESTAMP, order_id BIGINT, customer_id BIGINT, product_id BIGINT, "
+    "quantity INT, total DECIMAL(10,2), status STRING"
+)
+
+CUSTOMER_ACCOUNTS = "account_id BIGINT, name STRING, birth_date STRING"

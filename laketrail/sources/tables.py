@@ -14,6 +14,8 @@ DECLARED = {
     "coin_listings": schemas.TB_COINS,
     "listing_responses": schemas.LISTING_RESPONSES,
     "app_events": schemas.APP_EVENTS,
+    "order_changes": schemas.ORDER_CHANGES,
+    "customer_accounts": schemas.CUSTOMER_ACCOUNTS,
 }
 
 

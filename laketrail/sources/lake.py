@@ -49,14 +49,19 @@ class Lake:
         return self.path(CURATED, table)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True, keep_empty: bool = False
+) -> DataFrame:
     """A folder of CSV files with a header; a declared schema skips the inference pass.
 
     ``multi_line`` allows line breaks inside quoted values. Each file is then read in one task,
     which is why ``write_csv`` keeps files small; turn it off for large files without such values.
+    With ``keep_empty`` a quoted empty text stays one; otherwise it is null, like a missing value.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
+    if keep_empty:  # a null value of its own tells the two apart
+        reader = reader.option("nullValue", "\\N")
     return reader.csv(path)
 
 

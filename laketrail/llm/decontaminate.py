@@ -4,7 +4,9 @@ Seeds are word n-grams of the items. An item is cut in short stretches and each
 rarest n-gram, by the number of training documents that hold it, so that seeds seldom hit by
 chance and yet cover the whole item: a copy has to be changed everywhere to escape them. Seeds
 are compared with each other only, never with a fixed limit, so an item that leaked into many
-documents keeps its seeds. Around every hit, Smith-Waterman alignment of the words scores how
+documents keeps its seeds. Wording that many items share ("which of the following") would lead
+from every document that uses it to all of them; an item that it cannot reveal by itself takes all
+of its other n-grams as seeds instead. Around every hit, Smith-Waterman alignment of the words scores how
 much of the item the passage holds: +1 for an equal word, -1 for a changed, missing or added one.
 
 Documents are only read, never shuffled. The benchmark is handled in slices of bounded size,
@@ -28,7 +30,9 @@ from laketrail.sources.tables import read_table
 SEED_WORDS = 3
 STRETCH = 2
 MIN_WORDS = 8
-SLICE_CHARS = 64_000_000
+# Wording in more items than this counts as shared.
+MOST_ITEMS = 16
+SLICE_CHARS = 8_000_000
 _FOUND = "doc_id long, item_id long, score double, begin_word long, end_word long"
 
 
@@ -100,6 +104,11 @@ def _frequencies(docs: DataFrame, seeds: Seeds) -> np.ndarray:
     return out
 
 
+def _items_of_each(group: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """How many different items each group holds."""
+    return np.bincount(np.unique(np.stack([group, item]), axis=1)[0])
+
+
 def _find_slice(docs: DataFrame, items: list, threshold: float) -> DataFrame | None:
     words = Words([r["text"] for r in items])
     hashes = words.hashes()
@@ -115,11 +124,17 @@ def _find_slice(docs: DataFrame, items: list, threshold: float) -> DataFrame | N
         own = size[item] == n
         parts.append((grams[own], item[own], (at - words.first[item])[own]))
     every = Seeds(*map(np.concatenate, zip(*parts)), sizes)
-    frequency = _frequencies(docs, every)
+    distinct, group = np.unique(every.hashes, return_inverse=True)
+    none = np.zeros(len(distinct), dtype="int64")
+    frequency = _frequencies(docs, Seeds(distinct, none, none, sizes))[group]
     order = np.lexsort((every.place, frequency, every.place // STRETCH, every.item))
     stretch = np.stack([every.item[order], every.place[order] // STRETCH])
-    first = np.concatenate([[True], (stretch[:, 1:] != stretch[:, :-1]).any(axis=0)])
-    chosen = order[first]
+    seeded = np.zeros(len(order), bool)
+    seeded[order[np.concatenate([[True], (stretch[:, 1:] != stretch[:, :-1]).any(axis=0)])]] = True
+    shared = _items_of_each(group, every.item)[group] > MOST_ITEMS
+    share = np.bincount(every.item, shared) / np.maximum(np.bincount(every.item), 1)
+    own_words_decide = (share > 0) & (share < threshold)
+    chosen = np.where(own_words_decide[every.item], ~shared, seeded)
     seeds = Seeds(every.hashes[chosen], every.item[chosen], every.place[chosen], sizes)
     benchmark = docs.sparkSession.sparkContext.broadcast(
         ([r["item_id"] for r in items], [hashes[a:b] for a, b in zip(words.first, words.first[1:])])

@@ -86,3 +86,32 @@ def test_short_items_count_only_if_unchanged(spark):
         spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     ).collect()
     assert sorted(tuple(r) for r in got) == [(1, 1, 1.0, 2, 6), (3, 2, 1.0, 6, 9), (3, 3, 1.0, 1, 3), (4, 4, 1.0, 0, 1)]
+
+
+def test_a_phrase_shared_by_many_items_hides_no_copy_and_starts_no_search(spark, monkeypatch):
+    rng = random.Random(2)
+    phrase = "which of the following is".split()
+    items = [(i, rng.choices(WORDS, k=6) + phrase + rng.choices(WORDS, k=rng.randint(8, 20))) for i in range(400)]
+    docs = []
+    for d in range(400):
+        text = rng.choices(WORDS, k=80)
+        text[20:20] = _edited(rng, items[d][1], rng.choice([0, 0.1, 0.2])) if d % 2 else phrase
+        docs.append((d, " ".join(text)))
+    seeded, scan = [], decontaminate._scan
+
+    def record(docs, seeds, *rest):
+        seeded.append(seeds)
+        return scan(docs, seeds, *rest)
+
+    monkeypatch.setattr(decontaminate, "_scan", record)
+    got = find_benchmark_items(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"),
+    ).collect()
+    number = {w: n for n, w in enumerate(WORDS + phrase)}
+    coded = [np.array([number[w] for w in t.split()]) for _, t in docs]
+    truth = {(d, d) for d in range(1, 400, 2) if align(np.array([number[w] for w in items[d][1]]), coded[d])[0] >= 0.5 * len(items[d][1])}
+    found = {(r.doc_id, r.item_id) for r in got}
+    assert found == truth and len(truth) > 190
+    # No run of words in a document leads to more than a few items.
+    assert np.unique(seeded[-1].hashes, return_counts=True)[1].max() <= decontaminate.MOST_ITEMS

@@ -296,21 +296,41 @@ def sort_by_measure(df: DataFrame, measure: str, tie_columns: list[str]) -> Data
     return ranked.select("rank", *df.columns)
 
 
-def products_bought_together(orders: DataFrame, k: int = 10) -> DataFrame:
+def _basket_halves(bought: DataFrame, part_size: int) -> tuple[DataFrame, DataFrame]:
+    """Two copies of ``bought`` (customer_id, product_id) that meet on customer_id, i and j.
+
+    A customer's products are cut in parts of about ``part_size``. Every two parts i <= j meet
+    under a key of their own, so the pairs of a very large basket spread over many tasks.
+    """
+    large = bought.groupBy("customer_id").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts")).where("parts > 1")
+    cut = bought.join(large, "customer_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    cut = cut.withColumn("part", F.pmod(F.xxhash64("product_id"), F.col("parts")).cast("int"))
+    left = cut.select("customer_id", "product_id", F.col("part").alias("i"), F.explode(F.expr("sequence(part, parts - 1)")).alias("j"))
+    right = cut.select(
+        "customer_id", F.col("product_id").alias("other_product_id"), F.explode(F.expr("sequence(0, part)")).alias("i"), F.col("part").alias("j")
+    )
+    return left, right
+
+
+def products_bought_together(orders: DataFrame, k: int = 10, part_size: int = 1000) -> DataFrame:
     """For each product the ``k`` others whose buyers overlap most with its own.
 
     Similarity is the number of customers who bought both over those who bought either. Each
     customer counts once per product, so pairs are only formed between a customer's distinct
-    products, once per pair, and folded to one count per pair before the shuffle.
+    products, once per pair, and folded to one count per pair before the shuffle. Baskets of more
+    than ``part_size`` products are paired part by part.
     """
     bought = orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
     bought = bought.select("customer_id", "product_id").distinct()
     buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    other = bought.select("customer_id", F.col("product_id").alias("other_product_id"))
+    left, right = _basket_halves(bought, part_size)
     pairs = (
-        bought.join(other, "customer_id")
-        .where(F.col("product_id") < F.col("other_product_id"))
-        .groupBy("product_id", "other_product_id")
+        left.join(right, ["customer_id", "i", "j"])
+        .where("i < j or product_id < other_product_id")
+        .groupBy(
+            F.least("product_id", "other_product_id").alias("product_id"),
+            F.greatest("product_id", "other_product_id").alias("other_product_id"),
+        )
         .agg(F.count(F.lit(1)).alias("customers"))
     )
     either = F.col("buyers") + F.col("other_buyers") - F.col("customers")

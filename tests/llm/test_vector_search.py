@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from laketrail.llm import vector_search
-from laketrail.llm.vector_search import MTree, top_k, whole_number_vectors
+from laketrail.llm.vector_search import MTree, build_trees, gather_around, search_trees, top_k, whole_number_vectors
 
 
 def _brute(rows, queries, k):
@@ -44,6 +44,23 @@ def test_bounds_avoid_most_pages():
     assert sum(read) < leaves / 4
 
 
+def test_queries_skip_trees_that_cannot_match(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "TREE_ROWS", 200)
+    rng = np.random.default_rng(0)
+    centres = rng.integers(-1000, 1000, (20, 8))
+    rows = [(i, (centres[i % 20] + rng.integers(-20, 20, 8)).tolist()) for i in range(4000)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    pivots, queries = list(centres), df.where("vec_id < 40").collect()
+    trees = build_trees(gather_around(df, pivots), 11).cache()
+    near = search_trees(trees, queries, pivots, 10).collect()
+    scores = {q: sorted((r.score for r in near if r.query_id == q), reverse=True) for q in range(40)}
+    far = search_trees(trees, queries, pivots, 10, {q: s[9] for q, s in scores.items()})
+    # Every visit of a tree gives up to ten rows.
+    assert trees.count() >= 20 and far.count() < 40 * 20 * 10 / 4
+    got = top_k(df, df.where("vec_id < 40"), 10).collect()
+    assert sorted(map(tuple, got)) == _brute(rows, rows[:40], 10)
+
+
 def test_only_finite_vectors_take_part(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [0.5, -0.0001]), (1, None), (2, [nan, 1.0]), (3, [1.0, inf]), (4, [None, 1.0]), (5, [1.0, 1.0]), (None, [1.0, 1.0]), (6, []), (7, [1.0])]

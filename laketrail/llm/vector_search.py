@@ -89,7 +89,7 @@ class MTree:
     def search(self, query: np.ndarray, query_id: int, k: int, least: float = -math.inf) -> list[tuple[int, int]]:
         """The k best (score, id), larger scores first, ties to the smaller id.
 
-        Those below ``least`` may be missing.
+        Those below ``least`` are left out.
         """
         length = float((query.astype(float) ** 2).sum())
         point = np.append(query.astype(float), 0.0)
@@ -115,9 +115,10 @@ class MTree:
                     if max(0.0, d - r) <= limit:
                         heapq.heappush(heap, (max(0.0, d - r - margin), int(child), d))
                 continue
-            vectors = self.vectors[entries]
-            scores = (vectors.astype(float) @ query.astype(float)).astype("int64") if exact else vectors @ query
-            order = np.argsort(-scores, kind="stable")
+            # The added component counts nothing here, since it is 0 for the query.
+            scores = (self._points[entries] @ point).astype("int64") if exact else self.vectors[entries] @ query
+            good = np.flatnonzero(scores >= (max(least, best[0][0]) if len(best) == k else least))
+            order = good[np.argsort(-scores[good], kind="stable")]
             for i, score in zip(entries[order].tolist(), scores[order].tolist()):
                 if len(best) == k and score < best[0][0]:
                     break
@@ -248,6 +249,13 @@ def build_trees(gathered: DataFrame, keep: int) -> DataFrame:
     return gathered.mapInArrow(build, _TREE)
 
 
+def can_match(queries: np.ndarray, least: np.ndarray, centre: np.ndarray, reach: float) -> np.ndarray:
+    """Which queries can score ``least`` or more with a vector within ``reach`` of ``centre``."""
+    length = np.linalg.norm(queries.astype(float), axis=1)
+    rounding = 1e-6 * (1 + length * (np.linalg.norm(centre) + reach))
+    return queries @ centre + length * reach + rounding >= least
+
+
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -274,10 +282,7 @@ def search_trees(trees: DataFrame, queries: list, pivots: list[np.ndarray], k: i
                 ids, matrix, pivot, bounds = shared.value[head["dim"]]
                 wanted = pivot == head["pivot"]
                 if not first:
-                    length = np.linalg.norm(matrix.astype(float), axis=1)
-                    size = np.linalg.norm(head["centre"]) + head["reach"]
-                    best = matrix @ np.array(head["centre"]) + length * head["reach"] + 1e-6 * (1 + length * size)
-                    wanted = ~wanted & (best >= bounds)
+                    wanted = ~wanted & can_match(matrix, bounds, np.array(head["centre"]), head["reach"])
                 if not wanted.any():
                     continue
                 tree = MTree.from_row(batch.slice(i, 1).to_pylist()[0])

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from laketrail.llm import vector_search
-from laketrail.llm.vector_search import MTree, build_trees, gather_around, search_trees, top_k, whole_number_vectors
+from laketrail.llm.vector_search import MTree, build_trees, can_match, gather_around, search_trees, top_k, whole_number_vectors
 
 
 def _brute(rows, queries, k):
@@ -51,12 +51,13 @@ def test_queries_skip_trees_that_cannot_match(spark, monkeypatch):
     rows = [(i, (centres[i % 20] + rng.integers(-20, 20, 8)).tolist()) for i in range(4000)]
     df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     pivots, queries = list(centres), df.where("vec_id < 40").collect()
-    trees = build_trees(gather_around(df, pivots), 11).cache()
+    trees = build_trees(gather_around(df, pivots), 11)
     near = search_trees(trees, queries, pivots, 10).collect()
     scores = {q: sorted((r.score for r in near if r.query_id == q), reverse=True) for q in range(40)}
-    far = search_trees(trees, queries, pivots, 10, {q: s[9] for q, s in scores.items()})
-    # Every visit of a tree gives up to ten rows.
-    assert trees.count() >= 20 and far.count() < 40 * 20 * 10 / 4
+    least = np.array([scores[r.vec_id][9] for r in queries])
+    matrix = np.array([r.vector for r in queries])
+    visits = [can_match(matrix, least, np.array(t.centre), t.reach).sum() for t in trees.collect()]
+    assert len(visits) >= 20 and sum(visits) < 40 * len(visits) / 4
     got = top_k(df, df.where("vec_id < 40"), 10).collect()
     assert sorted(map(tuple, got)) == _brute(rows, rows[:40], 10)
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from laketrail.llm.batches import bound_text_batches
+from laketrail.llm.membership import BITS, maybe_among
 from laketrail.llm.words import RunningHash, Words, chunks, mix
 from laketrail.sources.tables import read_table
 from laketrail.staging import Staging
@@ -214,19 +215,24 @@ def _variants(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(emit, "key long, role int, doc_id long, pos int, line long")
 
 
-def _near_lines(distinct: DataFrame, docs: DataFrame, staging: Staging, broadcast_rows: int) -> DataFrame:
-    """Hashes of the distinct lines that have an earlier line within one edit."""
+def _near_lines(distinct: DataFrame, docs: DataFrame, staging: Staging, filter_bits: int) -> DataFrame:
+    """Hashes of the distinct lines that have an earlier line within one edit.
+
+    Few blocks are in several lines, and few documents hold such lines first. All others are left
+    out before the shuffles that look for them.
+    """
     keyed = distinct.select("doc_id", "pos", "line", F.posexplode("blocks").alias("block", "key"))
     shared = staging.store(keyed.groupBy("key").count().where("count > 1").select("key"), "shared")
-    few = shared.count() <= broadcast_rows
     candidates = staging.store(
-        keyed.join(F.broadcast(shared) if few else shared, "key").groupBy("line", "doc_id", "pos").agg(F.collect_set("block").alias("blocks")), "candidates"
+        maybe_among(keyed, "key", shared, filter_bits).join(shared, "key")
+        .groupBy("line", "doc_id", "pos").agg(F.collect_set("block").alias("blocks")),
+        "candidates",
+    )
+    # The texts of the candidates are read from their first occurrence.
+    lines = maybe_among(docs, "doc_id", candidates, filter_bits).select(
+        "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "text")
     )
-    # The texts of the candidates are read from their first occurrence. They are few, so their
-    # places are sent to the documents; if not, both sides are shuffled.
-    small = candidates.count() <= broadcast_rows
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "text"))
-    texts = staging.store(lines.join(F.broadcast(candidates) if small else candidates, ["doc_id", "pos"]), "texts")
+    texts = staging.store(lines.join(candidates, ["doc_id", "pos"]), "texts")
     stripped = _stripped(texts)
     variants = staging.store(_variants(stripped), "variants")
     place = F.expr(_PLACE)
@@ -286,13 +292,14 @@ def _stripped(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(strip, texts.schema)
 
 
-def dedupe_lines(docs: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+def dedupe_lines(docs: DataFrame, filter_bits: int = BITS) -> DataFrame:
     """``docs`` (doc_id, text, ...) without repeated lines, plus ``lines_removed``.
 
     Every row stays, with its other columns; a text whose lines all repeat earlier ones becomes
     empty, a null text stays null, and no rows give no rows. Rows that repeat a document id count as
-    one document; documents without an id come last, equal ones counting as one. Up to ``broadcast_rows`` candidate lines,
-    and hashes that lines share, are broadcast.
+    one document; documents without an id come last, equal ones counting as one. ``filter_bits`` is
+    the size of the maps that keep lines without a match out of the shuffles (a power of two); it
+    changes the work and never the result.
     """
     bound_text_batches(docs.sparkSession)
     staging = Staging(docs.sparkSession, "lines")
@@ -305,7 +312,7 @@ def dedupe_lines(docs: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
         .select("line", "first.*", "blocks", "n"),
         "distinct",
     )
-    near = _near_lines(distinct, placed, staging, broadcast_rows)
+    near = _near_lines(distinct, placed, staging, filter_bits)
     touched = staging.store(
         distinct.join(near.withColumn("near", F.lit(True)), "line", "left")
         .where("n > 1 or near")

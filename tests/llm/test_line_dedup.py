@@ -60,8 +60,9 @@ def test_equals_comparing_all_lines(spark):
     rows.append((1000, None))
     got = {r.doc_id: r.text for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == _by_comparing_all(rows)
-    shuffled = dedupe_lines(spark.createDataFrame(rows[::-1], "doc_id long, text string"), broadcast_rows=0)
-    assert {r.doc_id: r.text for r in shuffled.collect()} == got
+    # A map this small lets every line through to the joins.
+    unfiltered = dedupe_lines(spark.createDataFrame(rows[::-1], "doc_id long, text string"), filter_bits=1024)
+    assert {r.doc_id: r.text for r in unfiltered.collect()} == got
 
 
 def test_unusual_rows(spark):

@@ -234,7 +234,9 @@ def _near_lines(distinct: DataFrame, docs: DataFrame, staging: Staging, filter_b
     )
     texts = staging.store(lines.join(candidates, ["doc_id", "pos"]), "texts")
     stripped = _stripped(texts)
-    variants = staging.store(_variants(stripped), "variants")
+    emitted = staging.store(_variants(stripped), "emitted")
+    again = staging.store(emitted.groupBy("key").count().where("count > 1").select("key"), "again")
+    variants = staging.store(maybe_among(emitted, "key", again, filter_bits), "variants")
     place = F.expr(_PLACE)
     first = [F.min(F.when(F.col("role") == role, place)).alias(name) for role, name in enumerate(("whole", "cut", "same"))]
     met = staging.store(
@@ -325,7 +327,7 @@ def dedupe_lines(docs: DataFrame, filter_bits: int = BITS) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_set(F.struct("pos", "line")).alias("__drop")),
         "removed",
     )
-    staging.discard("lines", "distinct", "shared", "candidates", "texts", "variants", "met", "touched")
+    staging.discard("lines", "distinct", "shared", "candidates", "texts", "emitted", "again", "variants", "met", "touched")
     joined = docs.withColumn("__id", F.expr(_PLACE_OF_DOCUMENT)).join(
         removed.withColumnRenamed("doc_id", "__id"), "__id", "left"
     )

@@ -85,6 +85,13 @@ def test_events_of_many_days_are_stored_in_few_files(spark, scratch_dir):
     assert stored.count() == 60 and len(stored.inputFiles()) <= 20
 
 
+def test_purchases_of_many_days_are_stored_in_few_files(spark, scratch_dir):
+    source, revenue = _purchases_of_many_days(spark, scratch_dir), f"{scratch_dir}/revenue"
+    event_streams.purchase_revenue_stream(spark, source, revenue, f"{scratch_dir}/ckpt", max_files_per_trigger=1)
+    assert [tuple(r)[:3] for r in event_streams.read_purchase_revenue(spark, revenue).collect()] == [(7, 60, 60)]
+    assert len(event_streams.stored_rows(spark, f"{revenue}/purchases").inputFiles()) <= 20
+
+
 def test_landed_json_events_enter_the_table_once(spark, scratch_dir):
     raw, table, ckpt = f"{scratch_dir}/raw", f"{scratch_dir}/events", f"{scratch_dir}/ckpt"
     first, late = _event(1, T0 + 5, "view_page"), _event(2, T0 - 86_400 * 40, "purchase")

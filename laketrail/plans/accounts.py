@@ -14,6 +14,8 @@ from laketrail.staging import Staging
 MOST_EDITS = 2
 # Longer names are compared by intact pieces; they would have thousands of deletion variants.
 _SHORT = 40
+# Names varied at once: a name of 40 characters has over 800 variants.
+_NAMES_AT_ONCE = 500
 
 
 def name_variants(name: str) -> set[str]:
@@ -39,6 +41,19 @@ def name_variants(name: str) -> set[str]:
     return found
 
 
+def _vary(batches):
+    """Each entry once per variant of its name."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, _NAMES_AT_ONCE):
+            batch = whole.slice(start, _NAMES_AT_ONCE)
+            variants = [sorted(name_variants(n)) for n in batch["name"].to_pylist()]
+            owner = pa.array([i for i, v in enumerate(variants) for _ in v], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*(c.take(owner) for c in batch.columns), pa.array([x for v in variants for x in v], pa.string())],
+                [*batch.schema.names, "variant"],
+            )
+
+
 def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts that share a birth date and, up to two edits, a name with another: account_id,
     person_id (the smallest account of the person) and accounts (how many the person has).
@@ -52,16 +67,7 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
     keyed = staging.store(keyed, "keyed")
     entries = staging.store(keyed.groupBy("birth_date", "name").agg(F.min("account_id").alias("entry")), "entries")
 
-    def vary(batches):
-        for batch in batches:
-            variants = [sorted(name_variants(n)) for n in batch["name"].to_pylist()]
-            owner = pa.array([i for i, v in enumerate(variants) for _ in v], pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [*(c.take(owner) for c in batch.columns), pa.array([x for v in variants for x in v], pa.string())],
-                [*batch.schema.names, "variant"],
-            )
-
-    varied = entries.mapInArrow(vary, "birth_date string, name string, entry long, variant string").select(
+    varied = entries.mapInArrow(_vary, "birth_date string, name string, entry long, variant string").select(
         F.xxhash64("birth_date", "variant").alias("key"), "birth_date", "name", "entry"
     )
     varied = staging.store(varied, "varied")

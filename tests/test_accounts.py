@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
+
 from laketrail.functions.text import name_key
-from laketrail.plans.accounts import duplicate_accounts, duplicate_accounts_query, name_variants
+from laketrail.plans.accounts import _vary, duplicate_accounts, duplicate_accounts_query, name_variants
 
 
 def _edits(a, b):
@@ -29,6 +31,14 @@ def test_names_two_edits_apart_share_a_variant():
         assert name_variants(name) & name_variants(other), (name, other)
 
 
+def test_variants_are_handed_on_in_bounded_pieces():
+    # Invented names of forty characters, as many as Spark puts in one batch.
+    names = [f"{i:040d}" for i in range(10_000)]
+    batch = pa.RecordBatch.from_pydict({"birth_date": ["1990-01-01"] * len(names), "name": names, "entry": range(len(names))})
+    first = next(_vary([batch]))
+    assert first.num_rows < 500_000 and set(first["variant"].to_pylist()) >= name_variants(names[0])
+
+
 def _people(rows):
     """Every pair of accounts with a birth date compared, links followed by hand."""
     root = {i: i for i, *_ in rows}

@@ -6,7 +6,7 @@ from laketrail import schemas
 from laketrail.plans import order_log
 from laketrail.sources.jdbc import extract_to_raw
 from laketrail.sources.lake import Lake
-from laketrail.streaming.orders import apply_order_changes, load_orders, read_orders
+from laketrail.streaming.orders import apply_order_changes, load_orders, order_replica_stream, read_orders
 from tests.oracle import assert_same_rows, duck
 
 
@@ -54,3 +54,17 @@ def test_late_and_repeated_changes_never_undo_later_ones(spark, scratch_dir):
     assert sorted((r.id, r.quantity) for r in read_orders(spark, lake).collect()) == [(1, 50), (2, 1), (2, 1), (9, 120), (2_500_000, 1)]
     unknown = spark.read.parquet(lake.processed("orders_unknown_changes"))
     assert sorted(r.change_id for r in unknown.collect()) == [9, 10]
+
+
+def test_a_run_writes_the_replica_once_for_all_arrivals(spark, scratch_dir):
+    lake, source = Lake(scratch_dir), f"{scratch_dir}/changes"
+    extract_to_raw(spark.createDataFrame([(1, 1, 5, 1, None, "PENDING")], schemas.ORDERS), lake, "orders")
+    load_orders(spark, lake)
+    for run in range(2):
+        for i in range(3):
+            _changes(spark, [(3 * run + i + 1, "U", 1, 10 * run + i, 0)]).coalesce(1).write.mode("append").parquet(source)
+        for _ in range(2):
+            order_replica_stream(spark, source, lake, f"{scratch_dir}/ckpt", max_files_per_trigger=1)
+        assert [(r.id, r.quantity) for r in read_orders(spark, lake).collect()] == [(1, 10 * run + 2)]
+    commits = spark.read.parquet(f"{lake.processed('orders_replica')}/commits")
+    assert commits.select("seq").distinct().count() == 3  # the full load and one write a run

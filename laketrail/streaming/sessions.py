session_table_incremental: take new events into the session table once a run

Symptom: Every few arriving files, the run read all stored sessions and the digests of earlier events again, and wrote most days of the table anew.
Evidence: 816,000 events in 32 files, four a micro-batch, read 15.8 million rows and shuffled 312 MB; events far out of order touch nearly every day, so the work grew with files times events.
Fix: Micro-batches only keep what sessions need of their events. The run then takes them all in with one write. Events of a stopped run go in with the next, and existing checkpoints go on.
Effect: at 1 GB of input CPU 1197 -> 542 s, shuffle 4.16 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 2.06 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 109 -> 123 MB; at 6 GB of input CPU 5122 -> 1578 s, shuffle 57.12 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 57.60 -> 12.42 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 340 -> 520 MB; with hot keys, at 1 GB of input CPU 1195 -> 559 s, shuffle 4.16 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 107 -> 123 MB.

@@ -1,9 +1,9 @@
 """A stored table of user sessions, kept up to date as app events land in any order.
 
-A micro-batch is cut into sessions of its own. Only stored sessions near these in time, and of the
-same users, can change: they are joined with the new ones where an event closes the gap, and the
-days in which a session changed are written again. Other days, and earlier events, are not read,
-except for short digests of the same days' events, by which repeated deliveries are known.
+The events new in a run are cut into sessions of their own. Only stored sessions near these in time,
+and of the same users, can change: they are joined with the new ones where an event closes the gap,
+and the days in which a session changed are written again. Other days, and earlier events, are not
+read, except for short digests of the same days' events, by which repeated deliveries are known.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from laketrail.functions.dates import utc_date_of_epoch
 from laketrail.operators.sessions import merge_sessions, sessions
 from laketrail.plans.events import PURCHASE
 from laketrail.session import use_utc
-from laketrail.sources.committed import SlicedTable
+from laketrail.sources.committed import SlicedTable, folder_numbers
 from laketrail.staging import Staging
 from laketrail.streaming.events import store_new_rows
 from laketrail.streaming.runner import read_event_stream, run_available
@@ -29,6 +29,10 @@ def _day(seconds: Column) -> Column:
     return F.floor(seconds / _DAY).cast("long")
 
 
+def _table(spark: SparkSession, path: str) -> SlicedTable:
+    return SlicedTable(spark, f"{path}/sessions", SESSIONS)
+
+
 def _seen_form(events: DataFrame) -> DataFrame:
     """What sessions need of each event, with a digest that tells events apart."""
     whole = F.struct("user", "event", F.unix_micros("landed_at").alias("landed_at"))
@@ -45,11 +49,17 @@ def update_sessions(spark: SparkSession, events: DataFrame, path: str, number: i
     Numbers must increase. A write that was committed is not repeated; one that stopped before leaves
     the table as it was and can be repeated.
     """
-    table = SlicedTable(spark, f"{path}/sessions", SESSIONS)
-    if table.last is not None and table.last >= number:
+    _take_in(spark, _seen_form(events), path, number, gap_seconds)
+
+
+def _take_in(spark: SparkSession, seen: DataFrame, path: str, number: int, gap_seconds: int) -> None:
+    table = _table(spark, path)
+    last = -1 if table.last is None else table.last
+    if last >= number:
         return
     staging = Staging(spark, "session-update")
-    new = store_new_rows(_seen_form(events), number, f"{path}/events", _SEEN, utc_date_of_epoch(F.col("ts")))
+    # Events stored by a write that stopped are not in the table yet, so they are no repeats.
+    new = store_new_rows(seen, number, f"{path}/events", _SEEN, utc_date_of_epoch(F.col("ts")), known=last)
     fresh = staging.store(sessions(new, flag="purchased", gap_seconds=gap_seconds), "fresh")
     # A stored session lies under the day it started on, at most the longest session before its end.
     longest = table.mark or 0
@@ -72,16 +82,27 @@ def update_sessions(spark: SparkSession, events: DataFrame, path: str, number: i
 def session_table_stream(
     spark: SparkSession, source: str, path: str, checkpoint: str, gap_seconds: int = 1800, max_files_per_trigger: int | None = None,
 ) -> None:
-    """Take all events that landed under ``source`` since the last run into the session table."""
+    """Take all events that landed under ``source`` since the last run into the session table.
+
+    Micro-batches only keep what sessions need of their events; the run then takes them in together,
+    so it goes through the stored sessions once. Events kept by a run that stopped before that are
+    taken in by the next.
+    """
     use_utc(spark)
     stream = read_event_stream(spark, source, max_files_per_trigger)
+    arrived = f"{path}/arrived"
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        update_sessions(batch.sparkSession, batch, path, batch_id, gap_seconds)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        _seen_form(batch).write.mode("overwrite").parquet(f"{arrived}/number={batch_id}")
 
-    run_available(stream.writeStream.foreachBatch(update), checkpoint)
+    run_available(stream.writeStream.foreachBatch(keep), checkpoint)
+    last = _table(spark, path).last
+    new = [n for n in folder_numbers(spark, arrived) if last is None or n > last]
+    if new:
+        seen = spark.read.schema(_SEEN).parquet(*[f"{arrived}/number={n}" for n in new])
+        _take_in(spark, seen, path, max(new), gap_seconds)
 
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The session table as of the last complete write."""
-    return SlicedTable(spark, f"{path}/sessions", SESSIONS).read().drop("slice")
+    return _table(spark, path).read().drop("slice")

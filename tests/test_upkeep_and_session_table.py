@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from laketrail.plans.events import event_sessions
 from laketrail.sources import committed
-from laketrail.sources.committed import CommittedTable
-from laketrail.streaming.sessions import read_sessions, update_sessions
+from laketrail.sources.committed import CommittedTable, SlicedTable
+from laketrail.streaming.sessions import read_sessions, session_table_stream, update_sessions
 
 COLUMNS = "id BIGINT, year INT"
 
@@ -88,3 +88,37 @@ def test_only_days_with_changed_sessions_are_written(spark, scratch_dir):
     written = spark.read.parquet(f"{path}/sessions/commits").where("seq = 1")
     assert sorted(r.slice for r in written.collect()) == [3, 4]
     assert read_sessions(spark, path).count() == 7
+
+
+def _land(spark, source, rows):
+    _events(rows, spark).coalesce(1).write.mode("append").parquet(source)
+
+
+def _writes(spark, path):
+    return sorted(r.seq for r in spark.read.parquet(f"{path}/sessions/commits").select("seq").distinct().collect())
+
+
+def test_a_run_writes_the_session_table_once_however_many_files_arrived(spark, scratch_dir):
+    source, path, rows = f"{scratch_dir}/source", f"{scratch_dir}/s", []
+    for run in (1, 2):
+        for i in range(3):
+            arriving = [(1, 1000 * i + run, "view_page"), (None, i, "purchase"), (run, 50_000, "purchase")]
+            _land(spark, source, arriving)
+            rows += arriving
+        for _ in range(2):  # the second time, nothing is new
+            session_table_stream(spark, source, path, f"{scratch_dir}/ckpt", max_files_per_trigger=1)
+        assert len(_writes(spark, path)) == run
+        assert sorted(map(tuple, read_sessions(spark, path).collect())) == sorted(map(tuple, event_sessions(_events(rows, spark)).collect()))
+
+
+def test_events_of_a_stopped_run_are_taken_in_once_with_those_that_land_later(spark, scratch_dir, monkeypatch):
+    source, path, first, later = f"{scratch_dir}/source", f"{scratch_dir}/s", [(1, 10, "view_page"), (2, 20, "purchase")], [(1, 30, "purchase"), (1, 10, "view_page")]
+    _land(spark, source, first)
+    with monkeypatch.context() as m:  # events are stored, the table is not
+        m.setattr(SlicedTable, "write", lambda *_, **__: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(Exception, match="stopped"):
+            session_table_stream(spark, source, path, f"{scratch_dir}/ckpt")
+    _land(spark, source, later)
+    for _ in range(2):
+        session_table_stream(spark, source, path, f"{scratch_dir}/ckpt")
+    assert sorted(map(tuple, read_sessions(spark, path).collect())) == [(1, 10, 30, 2, True), (2, 20, 20, 1, True)]
